@@ -231,3 +231,39 @@ def array_type_of(df: DataFrame, name: str) -> DataType:
     if not isinstance(dtype, ArrayType):
         raise TypeError(f"{name} is not an array column")
     return dtype.elementType
+
+
+def pack_columns_arrow(df: DataFrame, keep: list[str], cols: list[str],
+                       out: str = "pixels") -> DataFrame:
+    """``keep`` columns plus ``cols`` packed into one ``array<bigint>``, nulls kept.
+
+    A projection of hundreds of columns into one array is slow to compile
+    and evaluate row by row; here each Arrow batch is stacked into a matrix
+    with NumPy instead.  The work stays partitioned like the scan.
+    """
+    import numpy as np
+    import pyarrow as pa
+    from pyspark.sql.types import ArrayType, LongType, StructField, StructType
+
+    width = len(cols)
+    schema = StructType([df.schema[k] for k in keep]
+                        + [StructField(out, ArrayType(LongType(), True), True)])
+
+    def pack(batches):
+        for b in batches:
+            n = b.num_rows
+            vals = np.zeros((n, width), dtype=np.int64)
+            mask = np.zeros((n, width), dtype=bool)
+            for j, c in enumerate(cols):
+                a = b.column(c)
+                if a.null_count:
+                    mask[:, j] = a.is_null().to_numpy(zero_copy_only=False)
+                    a = a.fill_null(0)
+                vals[:, j] = a.cast(pa.int64()).to_numpy(zero_copy_only=False)
+            flat = pa.array(vals.ravel(), type=pa.int64(), mask=mask.ravel())
+            offsets = pa.array(np.arange(0, n * width + 1, width, dtype=np.int32))
+            lists = pa.ListArray.from_arrays(offsets, flat)
+            yield pa.RecordBatch.from_arrays([b.column(k) for k in keep] + [lists],
+                                             names=list(keep) + [out])
+
+    return df.select(*[col(k) for k in keep], *[col(c) for c in cols]).mapInArrow(pack, schema)
