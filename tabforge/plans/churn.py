@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import logging
 
+import numpy as np
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -312,3 +314,225 @@ def approximate_knn_classification(spark: SparkSession, data_dir: str, k: int =
     train = current_training_rows(spark, data_dir)
     test = read_table(spark, data_dir, "churn_test")
     return knn_classify(train, test, KEY, KEY, KNN_FEATURES, LABEL, k=k, exact=False)
+
+
+MLP_FEATURES = ["CreditScore", "Age", "Tenure", "Balance", "NumOfProducts", "HasCrCard",
+                "IsActiveMember", "EstimatedSalary"]
+MLP_EPOCHS = 8
+MLP_SEED = 31
+
+
+def _standardised(df: DataFrame, feats: list[str], stats) -> DataFrame:
+    from tabforge.operators.features import assemble
+
+    vec = assemble(feats)
+    scaled = F.transform(vec, lambda v, i: (v - F.element_at(F.array(*[F.lit(m) for m, _ in stats]), i + 1))
+                         / F.element_at(F.array(*[F.lit(s) for _, s in stats]), i + 1))
+    return df.withColumn("x", scaled)
+
+
+def mlp_classifier(spark: SparkSession, data_dir: str, epochs: int = MLP_EPOCHS,
+                   seed: int = MLP_SEED, batch: int = 64) -> DataFrame:
+    """Two-hidden-layer ReLU network (512, 256) for churn; class per distinct test id.
+
+    Inputs are standardised by the training statistics.  Training runs
+    ``epochs`` epochs of AdamW over batches of 64 current snapshots, each
+    partition on its own batches with weights averaged after every epoch.
+    """
+    from tabforge.plans.nn import MLP, flatten
+    from tabforge.plans.training import epoch_training, fresh_optimizer, predict_images
+    from tabforge.workspace import balanced
+
+    current = current_training_rows(spark, data_dir)
+    ok = F.lit(True)
+    for c in MLP_FEATURES:
+        ok = ok & F.col(c).isNotNull()
+    train = current.filter(ok & F.col(LABEL).isNotNull())
+    agg = train.agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(MLP_FEATURES)],
+                    *[F.stddev_pop(c).alias(f"s{i}") for i, c in enumerate(MLP_FEATURES)],
+                    F.count(F.lit(1)).alias("n")).first()
+    stats = [(agg[f"m{i}"], agg[f"s{i}"] or 1.0) for i in range(len(MLP_FEATURES))]
+    n_batches = max(1, agg["n"] // batch)
+    rows = _standardised(train, MLP_FEATURES, stats).select(
+        "x", F.col(LABEL).cast("int").alias("y"), F.lit(0).alias("role"),
+        F.pmod(F.xxhash64(F.col(KEY), F.lit(seed)), F.lit(n_batches)).alias("batch"))
+    rows = balanced(rows).cache()
+    net = MLP(len(MLP_FEATURES), (512, 256), 2)
+    state = fresh_optimizer(net, flatten(net.init(seed), net.names).astype(np.float32), 0)
+    state, _ = epoch_training(rows, state, epochs, seed)
+    rows.unpersist()
+    test = read_table(spark, data_dir, "churn_test").dropDuplicates([KEY])
+    tok = F.lit(True)
+    for c in MLP_FEATURES:
+        tok = tok & F.col(c).isNotNull()
+    frame = _standardised(test, MLP_FEATURES, stats).select(
+        KEY, F.coalesce(F.col("x"), F.array_repeat(F.lit(0.0), len(MLP_FEATURES))).alias("x"),
+        tok.alias("valid"))
+    scored = predict_images(frame, net, state.vec, KEY)
+    return scored.select(KEY, F.col("label").alias("prediction"))
+
+
+# --- streaming -----------------------------------------------------------------------------
+
+def stream_current_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training feed read as a stream and merged, restartably, into the current table."""
+    from tabforge.streaming.feed import run_current_snapshots
+
+    folder = run_folder(spark, "churn_stream_current")
+    store = run_current_snapshots(spark, f"{data_dir.rstrip('/')}/churn_train.parquet",
+                                  f"{folder}/table", f"{folder}/checkpoint", KEY, ARRIVAL_ORDER)
+    return store.current()
+
+
+def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test rows scored as they arrive by a model fitted once; one probability per id."""
+    from tabforge.streaming.feed import run_scoring
+
+    model, _ = fit_churn_model(spark, data_dir)
+    folder = run_folder(spark, "churn_stream_scores")
+
+    def score(batch: DataFrame) -> DataFrame:
+        return score_rows(model, batch).select(KEY, F.col("p").alias(LABEL))
+
+    table = run_scoring(spark, f"{data_dir.rstrip('/')}/churn_test.parquet", f"{folder}/scores",
+                        f"{folder}/checkpoint", score, KEY)
+    return table.read()
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) -----------------
+
+CHURN_COLUMNS = [("id", "n"), ("CustomerId", "n"), ("Surname", "s"), ("CreditScore", "n"),
+                 ("Geography", "s"), ("Gender", "s"), ("Age", "n"), ("Tenure", "n"),
+                 ("Balance", "n"), ("NumOfProducts", "n"), ("HasCrCard", "n"),
+                 ("IsActiveMember", "n"), ("EstimatedSalary", "n"), ("Exited", "n"),
+                 ("snapshot_at", "t"), ("received_at", "t")]
+
+SAFE_NUMERIC_CASTS_SQL = """
+SELECT id, CAST(trunc(Age) AS BIGINT) AS age_int, CAST(trunc(Balance) AS BIGINT) AS balance_int,
+       TRY_CAST(Geography AS DOUBLE) AS geography_num,
+       CASE WHEN CreditScore >= 0 THEN CAST(CreditScore AS DECIMAL(20, 0)) END AS score_u64
+FROM churn_train
+"""
+
+LABEL_EXTRACTION_SQL = """
+SELECT id, CAST(Exited AS INTEGER) AS label, 14 AS feature_count FROM churn_train
+WHERE Exited IS NOT NULL
+"""
+
+ONE_HOT_ENCODING_SQL = """
+WITH lv AS (
+  SELECT DISTINCT 'Geography' AS c, Geography AS v FROM churn_train
+  UNION SELECT DISTINCT 'Gender', Gender FROM churn_train
+  UNION SELECT DISTINCT 'NumOfProducts', CAST(NumOfProducts AS VARCHAR) FROM churn_train),
+t AS (SELECT DISTINCT id, Geography, Gender, CAST(NumOfProducts AS VARCHAR) AS NumOfProducts
+      FROM churn_test)
+SELECT t.id, lv.c || '_' || coalesce(lv.v, 'null') AS feature,
+       CASE WHEN (CASE lv.c WHEN 'Geography' THEN t.Geography WHEN 'Gender' THEN t.Gender
+                  ELSE t.NumOfProducts END) IS NOT DISTINCT FROM lv.v THEN 1 ELSE 0 END AS indicator
+FROM t, lv
+"""
+
+NULL_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, (count(*) - count({c}))::BIGINT AS nulls FROM churn_train"
+    for c, _ in CHURN_COLUMNS)
+
+
+def _describe_row(c: str, kind: str) -> str:
+    if kind == "n":
+        x = f"{c}::DOUBLE"
+        return (f"SELECT '{c}' AS column_name, count({c})::BIGINT AS count, "
+                f"(count(*) - count({c}))::BIGINT AS nulls, avg({x}) AS mean, stddev_samp({x}) AS std, "
+                f"min({x}) AS min, quantile_cont({x}, 0.25) AS q25, quantile_cont({x}, 0.5) AS q50, "
+                f"quantile_cont({x}, 0.75) AS q75, max({x}) AS max, NULL::VARCHAR AS min_text, "
+                f"NULL::VARCHAR AS max_text FROM churn_train")
+    if kind == "t":
+        fmt = "'%Y-%m-%dT%H:%M:%S.%fZ'"
+        lo, hi = f"strftime(min({c}), {fmt})", f"strftime(max({c}), {fmt})"
+    else:
+        lo, hi = f"min({c})", f"max({c})"
+    return (f"SELECT '{c}', count({c})::BIGINT, (count(*) - count({c}))::BIGINT, NULL::DOUBLE, "
+            f"NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE, "
+            f"{lo}, {hi} FROM churn_train")
+
+
+DESCRIBE_EXACT_SQL = " UNION ALL ".join(_describe_row(c, k) for c, k in CHURN_COLUMNS)
+
+_CURRENT = """
+d AS (SELECT DISTINCT * FROM churn_train),
+v AS (SELECT id, count(*) AS versions FROM d GROUP BY id),
+cur AS (SELECT * EXCLUDE (rn) FROM (
+          SELECT *, row_number() OVER (PARTITION BY id ORDER BY received_at DESC, Balance DESC,
+                                       Exited DESC) AS rn FROM d) WHERE rn = 1)
+"""
+
+CURRENT_SNAPSHOTS_SQL = "WITH " + _CURRENT + """
+SELECT cur.*, v.versions::BIGINT AS versions FROM cur JOIN v USING (id)
+"""
+
+FEED_QUALITY_SQL = """
+WITH r AS (SELECT *, strftime(snapshot_at, '%Y-%m') AS month FROM churn_train),
+d AS (SELECT DISTINCT * FROM r),
+per_id AS (SELECT month, id, count(*) AS dr FROM d GROUP BY ALL),
+a AS (SELECT month, count(*) AS rows,
+             count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(snapshot_at) > 86400000000) AS late
+      FROM r GROUP BY month),
+b AS (SELECT month, sum(dr) AS dr, count(*) AS ids, count(*) FILTER (WHERE dr > 1) AS corrected
+      FROM per_id GROUP BY month)
+SELECT month, rows::BIGINT AS rows, (rows - dr)::BIGINT AS exact_repeats, ids::BIGINT AS ids,
+       corrected::BIGINT AS corrected_ids, late::BIGINT AS late_rows
+FROM a JOIN b USING (month)
+"""
+
+HOT_CUSTOMER_PROFILE_SQL = "WITH " + _CURRENT + """,
+c AS (SELECT CustomerId, count(*) AS ids, avg(Exited::DOUBLE) AS churn_rate FROM cur GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY ids DESC, CustomerId) AS INTEGER) AS rank, CustomerId,
+       ids::BIGINT AS ids, ids / (SELECT count(*) FROM cur) AS share, churn_rate
+FROM c ORDER BY ids DESC, CustomerId LIMIT 10
+"""
+
+SUBMISSION_VALIDATION_SQL = """
+WITH s AS (SELECT id, count(*) AS n FROM churn_test GROUP BY id),
+t AS (SELECT DISTINCT id FROM submission_templates WHERE competition = 'churn')
+SELECT (SELECT count(*) FROM t)::BIGINT AS template_ids,
+       (SELECT count(*) FROM t JOIN s USING (id))::BIGINT AS covered,
+       (SELECT count(*) FROM t ANTI JOIN s USING (id))::BIGINT AS missing,
+       (SELECT count(*) FROM s ANTI JOIN t USING (id))::BIGINT AS extra,
+       (SELECT count(*) FROM s WHERE n > 1)::BIGINT AS repeated,
+       (SELECT count(*) FROM t ANTI JOIN s USING (id)) = 0
+         AND (SELECT count(*) FROM s ANTI JOIN t USING (id)) = 0
+         AND (SELECT count(*) FROM s WHERE n > 1) = 0 AS valid
+"""
+
+SIGMOID_PROBABILITIES_SQL = """
+SELECT id, (CreditScore - 650) / 10.0 AS z, 1 / (1 + exp(-((CreditScore - 650) / 10.0))) AS p
+FROM churn_test
+"""
+
+BCE_LOSS_SQL = """
+WITH s AS (SELECT (Age - 40) / 2 AS z, Exited::DOUBLE AS y FROM churn_train
+           WHERE Age IS NOT NULL AND Exited IS NOT NULL)
+SELECT count(*)::BIGINT AS n, avg(greatest(z, 0) - z * y + ln(1 + exp(-abs(z)))) AS loss FROM s
+"""
+
+KNN_CLASSIFICATION_SQL = "WITH " + _CURRENT + """,
+tr AS (SELECT id AS tid, Exited AS label, CreditScore::DOUBLE AS a, Tenure::DOUBLE AS b,
+              Balance AS c, NumOfProducts::DOUBLE AS e, HasCrCard AS f, IsActiveMember AS g,
+              EstimatedSalary AS h FROM cur
+       WHERE CreditScore IS NOT NULL AND Tenure IS NOT NULL AND Balance IS NOT NULL
+         AND NumOfProducts IS NOT NULL AND HasCrCard IS NOT NULL AND IsActiveMember IS NOT NULL
+         AND EstimatedSalary IS NOT NULL),
+te AS (SELECT DISTINCT ON (id) id AS qid, CreditScore::DOUBLE AS a, Tenure::DOUBLE AS b,
+              Balance AS c, NumOfProducts::DOUBLE AS e, HasCrCard AS f, IsActiveMember AS g,
+              EstimatedSalary AS h FROM churn_test),
+pairs AS (SELECT qid, tid, label,
+                 (te.a-tr.a)^2 + (te.b-tr.b)^2 + (te.c-tr.c)^2 + (te.e-tr.e)^2 + (te.f-tr.f)^2
+                 + (te.g-tr.g)^2 + (te.h-tr.h)^2 AS d2
+          FROM te, tr
+          WHERE te.a IS NOT NULL AND te.b IS NOT NULL AND te.c IS NOT NULL AND te.e IS NOT NULL
+            AND te.f IS NOT NULL AND te.g IS NOT NULL AND te.h IS NOT NULL),
+top AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY qid ORDER BY d2, tid) AS r
+                       FROM pairs) WHERE r <= 3),
+votes AS (SELECT qid, label, count(*) AS n FROM top GROUP BY ALL),
+pred AS (SELECT qid, arg_max(label, n * 10 - label) AS p FROM votes GROUP BY qid)
+SELECT te.qid AS id, CAST(pred.p AS INTEGER) AS prediction FROM te LEFT JOIN pred USING (qid)
+"""

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import logging
 
+import numpy as np
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -119,3 +121,209 @@ def image_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     classified.filter(F.col("reason") != "ok").write.mode("errorifexists").parquet(quarantine)
     log.info("quarantined digit images written to %s", quarantine)
     return classified.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
+
+
+# --- the convolutional classifier ------------------------------------------------------
+
+BATCH = 64
+EPOCHS = 3
+SEED = 2024
+
+
+def training_rows(spark: SparkSession, data_dir: str, size: int = BATCH) -> DataFrame:
+    """Usable training images in file order, cut into full batches of ``size``.
+
+    Invalid and duplicate images are quarantined first; the incomplete last
+    batch is dropped.
+    """
+    from tabforge.sources.ids import ordinals_by_key
+
+    classified = classify_images(read_table(spark, data_dir, "digit_train"))
+    usable = classified.filter(F.col("reason") == "ok")
+    files = usable.select("_file").distinct().orderBy("_file").collect()
+    rank = F.lit(0)
+    for i, r in enumerate(files):
+        rank = F.when(F.col("_file") == r["_file"], F.lit(i)).otherwise(rank)
+    keyed = usable.withColumn("_pos", F.struct(rank.alias("f"), F.col("_row").alias("r")))
+    keyed = keyed.withColumn("_pos", F.col("_pos.f") * F.lit(1 << 40) + F.col("_pos.r"))
+    ordered = ordinals_by_key(keyed, "_pos").cache()
+    full = ordered.count() // size
+    return ordered.select(
+        scale_pixels(F.col("pixels")).alias("x"), F.col("label").cast("int").alias("y"),
+        F.lit(0).alias("role"), F.floor(F.col("_ordinal") / size).cast("long").alias("batch"),
+    ).filter(F.col("batch") < full)
+
+
+def template_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test images with their template label, for the per-epoch accuracy."""
+    from tabforge.sources.tables import task_template
+
+    test = packed(read_table(spark, data_dir, "digit_test"), ["ImageId"])
+    labels = task_template(spark, data_dir, "digits").select(
+        F.col("id").alias("ImageId"), F.col("target").cast("int").alias("y"))
+    nan_pixels = F.transform(scale_pixels(F.col("pixels")),
+                             lambda v: F.coalesce(v, F.lit(float("nan")).cast("float")))
+    return test.join(labels, "ImageId").select(
+        nan_pixels.alias("x"), "y", F.lit(1).alias("role"), F.lit(-1).cast("long").alias("batch"))
+
+
+def _train_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = training_rows(spark, data_dir).unionByName(template_rows(spark, data_dir))
+    n_batches = max(1, rows.filter("role = 0").select("batch").distinct().count())
+    parts = max(1, min(n_batches // 8 or 1, 4 * spark.sparkContext.defaultParallelism))
+    return rows.repartition(parts, "batch").cache()
+
+
+def _history_frame(spark: SparkSession, history: list[dict]) -> DataFrame:
+    rows = [(h["epoch"], float(h["train_loss"]),
+             None if h.get("test_accuracy") is None else float(h["test_accuracy"]))
+            for h in history]
+    return spark.createDataFrame(rows, "epoch int, train_loss double, test_accuracy double")
+
+
+def _saver(spark: SparkSession, folder: str):
+    from tabforge.sources.weights import save_weights
+
+    def save(state):
+        tensors = dict(state.params())
+        tensors["epoch"] = np.array([state.epoch])
+        save_weights(spark, tensors, f"{folder}/epoch_{state.epoch:05d}", mode="errorifexists")
+    return save
+
+
+def load_state(spark: SparkSession, path: str, net) -> "object":
+    """Weights saved after an epoch, with a fresh optimizer state."""
+    from tabforge.plans.nn import flatten
+    from tabforge.plans.training import fresh_optimizer
+    from tabforge.sources.weights import load_weights
+
+    t = load_weights(spark, path)
+    epoch = int(t.pop("epoch").ravel()[0])
+    vec = flatten({k: v.astype(np.float32) for k, v in t.items()}, net.names)
+    return fresh_optimizer(net, vec, epoch)
+
+
+def train_cnn(spark: SparkSession, data_dir: str, epochs: int = EPOCHS, seed: int = SEED,
+              save_to: str | None = None, start=None, net=None):
+    """Train the digit network; returns the final state and per-epoch records."""
+    from tabforge.plans.nn import ConvNet, flatten
+    from tabforge.plans.training import epoch_training, fresh_optimizer
+
+    net = net or ConvNet()
+    rows = _train_frame(spark, data_dir)
+    state = start or fresh_optimizer(net, flatten(net.init(seed), net.names), 0)
+    saver = _saver(spark, save_to) if save_to else None
+    state, history = epoch_training(rows, state, epochs, seed, on_epoch=saver)
+    rows.unpersist()
+    return state, history
+
+
+def cnn_training(spark: SparkSession, data_dir: str, epochs: int = EPOCHS) -> DataFrame:
+    """Loss and template accuracy per epoch; weights saved after every epoch."""
+    folder = run_folder(spark, "digit_cnn")
+    _, history = train_cnn(spark, data_dir, epochs, save_to=folder)
+    log.info("digit weights saved under %s", folder)
+    return _history_frame(spark, history)
+
+
+def cnn_resume(spark: SparkSession, data_dir: str, first: int = 1, more: int = 2) -> DataFrame:
+    """Train ``first`` epochs, stop, then resume from the saved weights for ``more`` epochs.
+
+    The resumed run starts from the weights table of the last saved epoch
+    with a fresh optimizer state and continues the epoch numbers.
+    """
+    from tabforge.plans.nn import ConvNet
+
+    folder = run_folder(spark, "digit_cnn_resume")
+    state, _ = train_cnn(spark, data_dir, first, save_to=folder)
+    start = load_state(spark, f"{folder}/epoch_{state.epoch:05d}", ConvNet())
+    _, history = train_cnn(spark, data_dir, more, save_to=folder, start=start)
+    return _history_frame(spark, history)
+
+
+def digit_submission(spark: SparkSession, data_dir: str, weights: str | None = None,
+                     epochs: int = EPOCHS) -> DataFrame:
+    """Predicted digit per test image (null for unscorable images), written as a submission."""
+    from tabforge.plans.nn import ConvNet
+    from tabforge.plans.submission import write_submission
+    from tabforge.plans.training import predict_images
+
+    net = ConvNet()
+    state = load_state(spark, weights, net) if weights else train_cnn(spark, data_dir, epochs)[0]
+    test = packed(read_table(spark, data_dir, "digit_test"), ["ImageId"]).dropDuplicates(["ImageId"])
+    frame = test.select("ImageId", scale_pixels(F.col("pixels")).alias("x"),
+                        pixels_valid(F.col("pixels")).alias("valid"))
+    frame = frame.select("ImageId", F.transform("x", lambda v: F.coalesce(
+        v, F.lit(float("nan")).cast("float"))).alias("x"), "valid")
+    scored = predict_images(frame, net, state.vec, "ImageId").select(
+        "ImageId", F.col("label").cast("bigint").alias("Label")).cache()
+    bad = scored.filter(F.col("Label").isNull())
+    report = run_folder(spark, "digit_unscorable")
+    bad.select("ImageId").write.mode("errorifexists").parquet(report)
+    log.info("unscorable test images listed under %s", report)
+    return write_submission(spark, scored, "digit_submission")
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) -----------------
+
+def _pixel_list(scale: bool = False) -> str:
+    if scale:
+        return "[" + ", ".join(f"CAST(pixel{i} / 255.0 AS FLOAT)" for i in range(784)) + "]"
+    return "[" + ", ".join(f"pixel{i}" for i in range(784)) + "]"
+
+
+_ALL_PRESENT = " AND ".join(f"pixel{i} IS NOT NULL" for i in range(784))
+_ALL_IN_RANGE = " AND ".join(f"pixel{i} BETWEEN 0 AND 255" for i in range(784))
+_ANY_NULL = " OR ".join(f"pixel{i} IS NULL" for i in range(784))
+_ANY_OUT = " OR ".join(f"pixel{i} NOT BETWEEN 0 AND 255" for i in range(784))
+
+PIXEL_SCALING_SQL = f"""
+SELECT ImageId, {_pixel_list(True)} AS pixels,
+       coalesce(({_ALL_PRESENT}) AND ({_ALL_IN_RANGE}), false) AS valid
+FROM digit_test
+"""
+
+IMAGE_RESHAPE_SQL = f"""
+WITH p AS (SELECT ImageId, {_pixel_list()} AS px FROM digit_test)
+SELECT ImageId, CAST(r.range AS INTEGER) AS r, px[r.range * 28 + 1 : r.range * 28 + 28] AS "values"
+FROM p, range(28) r
+"""
+
+_LOGITS = "[" + ", ".join(
+    "(" + " + ".join(f"coalesce(pixel{78 * c + j}, 0)" for j in range(78)) + ") / 10.0"
+    for c in range(10)) + "]"
+
+_LOGP = """
+list_transform(z, lambda v: v - (list_max(z) + ln(list_sum(list_transform(z, lambda u: exp(u - list_max(z)))))))
+"""
+
+LOG_SOFTMAX_ROWS_SQL = f"""
+WITH l AS (SELECT ImageId, {_LOGITS} AS z FROM digit_test)
+SELECT ImageId, {_LOGP} AS logp FROM l
+"""
+
+ARGMAX_CLASS_SQL = f"""
+WITH l AS (SELECT ImageId, {_LOGITS} AS z FROM digit_test)
+SELECT ImageId, CAST(list_position(z, list_max(z)) - 1 AS INTEGER) AS predicted FROM l
+"""
+
+NLL_LOSS_SQL = f"""
+WITH l AS (SELECT label, {_LOGITS} AS z FROM digit_train WHERE label BETWEEN 0 AND 9),
+p AS (SELECT label, {_LOGP} AS logp FROM l)
+SELECT count(*)::BIGINT AS n, -avg(logp[label + 1]) AS loss FROM p
+"""
+
+IMAGE_VALIDATION_SQL = f"""
+WITH c AS (
+  SELECT label, {_pixel_list()} AS px,
+         CASE WHEN label IS NULL OR label < 0 OR label > 9 THEN 'bad_label'
+              WHEN {_ANY_NULL} THEN 'null_pixel'
+              WHEN {_ANY_OUT} THEN 'pixel_range' END AS rule
+  FROM digit_train),
+g AS (SELECT label, px, count(*) AS n FROM c WHERE rule IS NULL GROUP BY ALL)
+SELECT reason, sum(n)::BIGINT AS rows FROM (
+  SELECT rule AS reason, count(*) AS n FROM c WHERE rule IS NOT NULL GROUP BY 1
+  UNION ALL SELECT 'ok', count(*) FROM g
+  UNION ALL SELECT 'duplicate', sum(n - 1) FROM g)
+WHERE n > 0 GROUP BY reason
+"""

@@ -21,7 +21,7 @@ from tabforge.operators.rows import first_rows, last_rows
 from tabforge.plans.preparation import Prepared, Roles, prepare_table, roles_from_table
 from tabforge.sources.csv import declared_schema, read_csv, write_csv
 from tabforge.sources.tables import read_table, task_template
-from tabforge.workspace import run_folder
+from tabforge.workspace import balanced, run_folder
 
 log = logging.getLogger(__name__)
 
@@ -182,3 +182,271 @@ def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     train = read_table(spark, data_dir, "passenger_train")
     path = write_csv(train, run_folder(spark, "passenger_csv") + "/passenger_train.csv")
     return read_csv(spark, path, declared_schema(train))
+
+
+# --- models ---------------------------------------------------------------------------
+
+FEATURE_COLS = [f"f{i}" for i in range(len(MODEL_FEATURES))]
+
+
+def _wide(df: DataFrame) -> DataFrame:
+    return df.select("*", *[F.col("features")[i].alias(c) for i, c in enumerate(FEATURE_COLS)])
+
+
+def knn_predictions(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """3-nearest-neighbour survival class per distinct test passenger."""
+    from tabforge.operators.knn import knn_classify
+
+    train = _wide(model_frame(read_table(spark, data_dir, "passenger_train")))
+    test = _wide(model_frame(read_table(spark, data_dir, "passenger_test")))
+    pred = knn_classify(train, test, KEY, KEY, FEATURE_COLS, LABEL, k=k, exact=True)
+    return pred.select(KEY, F.coalesce("prediction", F.lit(0)).cast("int").alias(LABEL))
+
+
+def knn_submission(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tabforge.plans.submission import write_submission
+
+    return write_submission(spark, knn_predictions(spark, data_dir), "passenger_knn_submission")
+
+
+def forest_predictions(spark: SparkSession, data_dir: str, trees: int = 100,
+                       seed: int = 11) -> DataFrame:
+    """Survival class per distinct test passenger from a 100-tree forest."""
+    from tabforge.plans.forest import fit_forest, forest_scores
+
+    train = _wide(model_frame(read_table(spark, data_dir, "passenger_train")))
+    test = _wide(model_frame(read_table(spark, data_dir, "passenger_test")))
+    model = fit_forest(train, FEATURE_COLS, LABEL, trees=trees, seed=seed)
+    scored = forest_scores(model, test, KEY, FEATURE_COLS)
+    return scored.select(KEY, F.col("prediction").cast("int").alias(LABEL))
+
+
+def forest_submission(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tabforge.plans.submission import write_submission
+
+    return write_submission(spark, forest_predictions(spark, data_dir), "passenger_forest_submission")
+
+
+def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of the kNN and forest predictions against the template labels, ranked."""
+    labels = templates(spark, data_dir)
+    parts = []
+    for name, pred in (("knn", knn_predictions(spark, data_dir)),
+                       ("forest", forest_predictions(spark, data_dir))):
+        joined = pred.join(labels, KEY)
+        parts.append(joined.agg(F.count(F.lit(1)).alias("n"),
+                                accuracy(F.col("label"), F.col(LABEL)).alias("accuracy"))
+                     .select(F.lit(name).alias("model"), "n", "accuracy"))
+    both = parts[0].unionByName(parts[1])
+    from pyspark.sql import Window
+    return both.withColumn(
+        "rank", F.row_number().over(Window.orderBy(F.col("accuracy").desc_nulls_last(), "model"))
+    ).select("model", "n", "accuracy", F.col("rank").cast("int"))
+
+
+# --- perceptron under an accuracy gate -------------------------------------------------------
+
+MLP_HIDDEN = (512, 256)
+MLP_RATE = 0.001
+MLP_PASSES = 500
+STOP_ACCURACY = 0.90
+GATE_ACCURACY = 0.89
+
+
+def _mlp_rows(spark: SparkSession, data_dir: str, unsigned: bool = False) -> DataFrame:
+    """Training rows (role 0) and template-labelled test rows (role 1) for the network."""
+    from tabforge.functions.casts import u32_saturate
+
+    train = model_frame(read_table(spark, data_dir, "passenger_train"))
+    test = model_frame(read_table(spark, data_dir, "passenger_test"))
+    feats = F.col("features")
+    if unsigned:
+        feats = F.transform(feats, lambda v: u32_saturate(v).cast("double"))
+    rows = train.select(feats.alias("x"), F.col(LABEL).cast("int").alias("y"), F.lit(0).alias("role"))
+    ev = test.join(templates(spark, data_dir), KEY).select(
+        feats.alias("x"), F.col("label").alias("y"), F.lit(1).alias("role"))
+    return balanced(rows.unionByName(ev)).cache()
+
+
+def gated_training(spark: SparkSession, data_dir: str, attempts: int = 5, seed: int = 1,
+                   max_passes: int = MLP_PASSES, unsigned: bool = False):
+    """Train until a model reaches the gate accuracy, from fresh seeded weights each attempt.
+
+    Returns the accepted (or last) model, one record per attempt and the
+    per-pass history of every attempt.  Only a failed gate is retried.
+    """
+    from tabforge.plans.training import full_batch_descent
+
+    rows = _mlp_rows(spark, data_dir, unsigned)
+    records, history, model = [], [], None
+    for attempt in range(1, attempts + 1):
+        s = seed * 1000 + attempt
+        model, passes = full_batch_descent(rows, len(MODEL_FEATURES), MLP_HIDDEN, MLP_RATE,
+                                           max_passes, s, stop_above=STOP_ACCURACY)
+        acc = passes[-1].get("accuracy") if passes else None
+        ok = acc is not None and acc >= GATE_ACCURACY
+        records.append((attempt, s, None if acc is None else float(acc), bool(ok)))
+        history += [(attempt, int(p["pass"]), float(p["loss"]),
+                     None if p.get("accuracy") is None else float(p["accuracy"])) for p in passes]
+        if ok:
+            break
+    if not records[-1][3]:
+        log.warning("no passenger network reached accuracy %.2f in %d attempts",
+                    GATE_ACCURACY, attempts)
+    rows.unpersist()
+    return model, records, history
+
+
+def accuracy_gated_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per training attempt: seed, accuracy reached and whether it passed the gate."""
+    _, records, _ = gated_training(spark, data_dir)
+    return spark.createDataFrame(records, "attempt int, seed bigint, accuracy double, accepted boolean")
+
+
+def mlp_submission(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survival class per test passenger from the gated perceptron, written as a submission."""
+    from tabforge.plans.submission import write_submission
+    from tabforge.plans.mlp_scoring import score_mlp
+
+    model, _, history = gated_training(spark, data_dir)
+    hist_path = run_folder(spark, "passenger_mlp_history")
+    spark.createDataFrame(history, "attempt int, pass int, loss double, accuracy double") \
+        .write.mode("errorifexists").parquet(hist_path)
+    test = model_frame(read_table(spark, data_dir, "passenger_test"))
+    scored = score_mlp(test, model, KEY, "features").select(KEY, F.col("prediction").alias(LABEL))
+    return write_submission(spark, scored, "passenger_mlp_submission")
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) -----------------
+
+_TEMPLATE = "(SELECT id, target FROM submission_templates WHERE competition = 'passengers')"
+
+CONSTANT_FILL_SQL = """
+SELECT PassengerId, coalesce(Embarked, 'S') AS Embarked, coalesce(Fare, 0.0) AS Fare
+FROM passenger_test
+"""
+
+MEAN_IMPUTATION_SQL = """
+SELECT PassengerId,
+       coalesce(Age, (SELECT avg(Age) FROM passenger_train)) AS Age,
+       coalesce(Fare, (SELECT avg(Fare) FROM passenger_train)) AS Fare
+FROM passenger_test
+"""
+
+KEYED_COLUMN_ATTACH_SQL = f"""
+SELECT t.PassengerId, t.Sex, s.target
+FROM passenger_test t LEFT JOIN {_TEMPLATE} s ON s.id = t.PassengerId
+"""
+
+TEST_ROWS_WITH_TEMPLATE_SQL = f"""
+SELECT t.PassengerId, s.target AS template_target
+FROM passenger_test t LEFT JOIN {_TEMPLATE} s ON s.id = t.PassengerId
+"""
+
+PREDICTION_ACCURACY_SQL = f"""
+SELECT count(*)::BIGINT AS n,
+       avg(CASE WHEN (CASE WHEN t.Pclass IN (1, 2) THEN 1 ELSE 0 END) = trunc(s.target)
+                THEN 1.0 ELSE 0.0 END) AS accuracy
+FROM passenger_test t JOIN {_TEMPLATE} s ON s.id = t.PassengerId
+"""
+
+FIRST_ROWS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY PassengerId) AS INTEGER) AS rank, *
+FROM (SELECT * FROM passenger_test ORDER BY PassengerId LIMIT 10)
+"""
+
+LAST_ROWS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY PassengerId) AS INTEGER) AS rank, *
+FROM (SELECT * FROM passenger_test ORDER BY PassengerId DESC LIMIT 3)
+"""
+
+UNSIGNED_TRUNCATION_SQL = """
+SELECT 'passenger_test' AS source, PassengerId AS row_id,
+       CASE WHEN Fare IS NULL THEN NULL WHEN isnan(Fare) THEN 0
+            ELSE CAST(floor(least(greatest(Fare, 0.0), 4294967295.0)) AS BIGINT) END AS fare_u32,
+       CASE WHEN Age IS NULL THEN NULL WHEN isnan(Age) THEN 0
+            ELSE CAST(floor(least(greatest(Age, 0.0), 4294967295.0)) AS BIGINT) END AS age_u32,
+       CAST(NULL AS BIGINT) AS systolic_u32
+FROM passenger_test
+UNION ALL
+SELECT 'smoker_test', id, NULL, NULL,
+       ((systolic % 4294967296) + 4294967296) % 4294967296
+FROM smoker_test
+"""
+
+CSV_ROUND_TRIP_SQL = "SELECT * FROM passenger_train"
+
+# Prepared passenger rows of one table: duplicates once, Age mean, Fare 0, port 'S'.
+_PREPARED = """
+d_{t} AS (SELECT DISTINCT * FROM passenger_{t}),
+p_{t} AS (
+  SELECT PassengerId, coalesce(Age, (SELECT avg(Age) FROM d_{t})) AS Age,
+         coalesce(Fare, 0.0) AS Fare, CAST(SibSp AS DOUBLE) AS SibSp,
+         CAST(Parch AS DOUBLE) AS Parch, CAST(Pclass AS VARCHAR) AS Pclass, Sex,
+         coalesce(Embarked, 'S') AS Embarked {label}
+  FROM d_{t}),
+lv_{t} AS (SELECT DISTINCT 'Pclass' AS c, Pclass AS v FROM p_{t}
+           UNION SELECT DISTINCT 'Sex', Sex FROM p_{t}
+           UNION SELECT DISTINCT 'Embarked', Embarked FROM p_{t}),
+long_{t} AS (
+  SELECT PassengerId, 'Age' AS feature, Age AS value {label} FROM p_{t}
+  UNION ALL SELECT PassengerId, 'Fare', Fare {label} FROM p_{t}
+  UNION ALL SELECT PassengerId, 'SibSp', SibSp {label} FROM p_{t}
+  UNION ALL SELECT PassengerId, 'Parch', Parch {label} FROM p_{t}
+  UNION ALL
+  SELECT PassengerId, lv.c || '_' || lv.v,
+         CASE WHEN (CASE lv.c WHEN 'Pclass' THEN p.Pclass WHEN 'Sex' THEN p.Sex
+                    ELSE p.Embarked END) = lv.v THEN 1.0 ELSE 0.0 END {plabel}
+  FROM p_{t} p, lv_{t} lv)
+"""
+
+
+def _prepared(t: str, label: bool) -> str:
+    return _PREPARED.format(t=t, label=", Survived" if label else "",
+                            plabel=", p.Survived" if label else "")
+
+
+PREPARED_FEATURES_SQL = "WITH " + _prepared("train", False) + "," + _prepared("test", False) + """
+SELECT 'train' AS source, PassengerId, feature, value FROM long_train
+UNION ALL
+SELECT 'test', PassengerId, feature, value FROM long_test
+"""
+
+ROLE_DRIVEN_PREPARATION_SQL = "WITH " + _prepared("train", False) + """
+SELECT PassengerId, feature, value FROM long_train
+"""
+
+FEATURE_REPORT_SQL = "WITH " + _prepared("train", True) + """,
+r AS (SELECT feature, corr(value, Survived) AS r, count(*) AS n FROM long_train GROUP BY feature)
+SELECT feature, CASE WHEN isnan(r) THEN NULL ELSE r END AS r,
+       coalesce(NOT isnan(r) AND abs(r) > 0.2, false) AS selected, n::BIGINT AS n
+FROM r
+"""
+
+# The seven model features of one prepared table.
+_MODEL_ROWS = """
+m_{t} AS (
+  SELECT PassengerId {label},
+         CASE WHEN Pclass = 1 THEN 1.0 ELSE 0.0 END AS a,
+         CASE WHEN Pclass = 3 THEN 1.0 ELSE 0.0 END AS b,
+         coalesce(Fare, 0.0) AS c,
+         CASE WHEN Sex = 'female' THEN 1.0 ELSE 0.0 END AS e,
+         CASE WHEN Sex = 'male' THEN 1.0 ELSE 0.0 END AS f,
+         CASE WHEN coalesce(Embarked, 'S') = 'C' THEN 1.0 ELSE 0.0 END AS g,
+         CASE WHEN coalesce(Embarked, 'S') = 'S' THEN 1.0 ELSE 0.0 END AS h
+  FROM (SELECT DISTINCT * FROM passenger_{t}))
+"""
+
+KNN_SUBMISSION_SQL = ("WITH " + _MODEL_ROWS.format(t="train", label=", Survived")
+                      + "," + _MODEL_ROWS.format(t="test", label="") + """,
+pairs AS (
+  SELECT q.PassengerId AS qid, t.PassengerId AS tid, t.Survived AS label,
+         (q.a-t.a)*(q.a-t.a) + (q.b-t.b)*(q.b-t.b) + (q.c-t.c)*(q.c-t.c) + (q.e-t.e)*(q.e-t.e)
+         + (q.f-t.f)*(q.f-t.f) + (q.g-t.g)*(q.g-t.g) + (q.h-t.h)*(q.h-t.h) AS d2
+  FROM (SELECT DISTINCT ON (PassengerId) * FROM m_test) q, m_train t),
+top AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY qid ORDER BY d2, tid) AS r
+                       FROM pairs) WHERE r <= 3),
+votes AS (SELECT qid, label, count(*) AS n FROM top GROUP BY qid, label)
+SELECT qid AS PassengerId, CAST(arg_max(label, n * 10 - label) AS INTEGER) AS Survived
+FROM votes GROUP BY qid
+""")

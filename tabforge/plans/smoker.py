@@ -198,3 +198,78 @@ def random_forest_classifier(spark: SparkSession, data_dir: str, trees: int = 10
     model = fit_forest(train.dropDuplicates(), feats, LABEL, trees=trees, seed=seed)
     test = read_table(spark, data_dir, "smoker_test").dropDuplicates()
     return forest_scores(model, test, KEY, feats)
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) -----------------
+
+SCREENING = ["age", "height_cm", "weight_kg", "waist_cm", "eyesight_left", "eyesight_right",
+             "hearing_left", "hearing_right", "systolic", "relaxation", "fasting_blood_sugar",
+             "cholesterol", "triglyceride", "hdl", "ldl", "hemoglobin", "urine_protein",
+             "serum_creatinine", "ast", "alt", "gtp", "dental_caries"]
+
+FEATURE_VECTORS_SQL = """
+SELECT id, CASE WHEN age IS NULL OR height_cm IS NULL OR weight_kg IS NULL
+                  OR hemoglobin IS NULL OR gtp IS NULL THEN NULL
+           ELSE [age::DOUBLE, height_cm::DOUBLE, weight_kg::DOUBLE, hemoglobin::DOUBLE,
+                 gtp::DOUBLE] END AS features
+FROM smoker_train
+"""
+
+TABLE_SHAPE_SQL = """
+SELECT CAST(column_index AS INTEGER) AS position, column_name, lower(data_type) AS data_type,
+       (SELECT count(*) FROM smoker_train)::BIGINT AS rows
+FROM duckdb_columns() WHERE table_name = 'smoker_train'
+"""
+
+COLUMN_MEANS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, avg({c}::DOUBLE) AS mean, count({c})::BIGINT AS n FROM smoker_train"
+    for c in ["id"] + SCREENING + ["smoking"])
+
+EQUAL_WIDTH_HISTOGRAMS_SQL = "WITH v AS (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {c}::DOUBLE AS x FROM smoker_train "
+    f"WHERE {c} IS NOT NULL AND NOT isnan({c}::DOUBLE)" for c in HISTOGRAM_COLUMNS) + """),
+b AS (SELECT column_name, min(x) AS lo, max(x) AS hi FROM v GROUP BY column_name),
+c AS (SELECT v.column_name,
+             CASE WHEN b.hi = b.lo THEN 0
+                  ELSE least(floor((v.x - b.lo) / ((b.hi - b.lo) / 10)), 9) END AS bin
+      FROM v JOIN b USING (column_name)),
+n AS (SELECT column_name, bin, count(*) AS cnt FROM c GROUP BY ALL),
+g AS (SELECT b.column_name, r.range AS bin, b.lo, b.hi FROM b, range(10) r)
+SELECT g.column_name, CAST(g.bin AS INTEGER) AS bin,
+       g.lo + g.bin * ((g.hi - g.lo) / 10) AS lower,
+       CASE WHEN g.bin = 9 THEN g.hi ELSE g.lo + (g.bin + 1) * ((g.hi - g.lo) / 10) END AS upper,
+       coalesce(n.cnt, 0)::BIGINT AS count
+FROM g LEFT JOIN n ON n.column_name = g.column_name AND n.bin = g.bin
+"""
+
+PAIRWISE_PEARSON_SQL = " UNION ALL ".join(
+    f"SELECT '{a}' AS x, '{b}' AS y, CASE WHEN isnan(corr({b}::DOUBLE, {a}::DOUBLE)) THEN NULL "
+    f"ELSE corr({b}::DOUBLE, {a}::DOUBLE) END AS r, "
+    f"count(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL)::BIGINT AS n FROM smoker_train"
+    for a, b in PAIRS)
+
+TARGET_CORRELATIONS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS feature, CASE WHEN isnan(corr({c}::DOUBLE, smoking::DOUBLE)) THEN NULL "
+    f"ELSE corr({c}::DOUBLE, smoking::DOUBLE) END AS r, "
+    f"abs(CASE WHEN isnan(corr({c}::DOUBLE, smoking::DOUBLE)) THEN NULL "
+    f"ELSE corr({c}::DOUBLE, smoking::DOUBLE) END) AS abs_r, "
+    f"count(*) FILTER (WHERE {c} IS NOT NULL AND smoking IS NOT NULL)::BIGINT AS n FROM smoker_train"
+    for c in SCREENING)
+
+MINIBATCH_ASSIGNMENT_SQL = """
+WITH d AS (SELECT DISTINCT * FROM smoker_train),
+o AS (SELECT id, row_number() OVER (ORDER BY id) - 1 AS o FROM d)
+SELECT id, CAST(floor(o / 64) AS BIGINT) AS batch FROM o
+WHERE floor(o / 64) < floor((SELECT count(*) FROM d) / 64)
+"""
+
+MSE_LOSS_SQL = """
+SELECT count(*)::BIGINT AS n, avg(((hemoglobin - 13) / 4 - smoking) * ((hemoglobin - 13) / 4 - smoking)) AS mse
+FROM smoker_train WHERE hemoglobin IS NOT NULL AND smoking IS NOT NULL
+"""
+
+LINEAR_MODEL_SCORING_SQL = """
+WITH s AS (SELECT DISTINCT id, -1.5 + 0.1 * hemoglobin + 0.002 * gtp - 0.01 * hdl AS score
+           FROM smoker_test)
+SELECT id, score, 1 / (1 + exp(-score)) AS probability FROM s
+"""

@@ -133,3 +133,64 @@ def correlation_feature_selection(spark: SparkSession, data_dir: str,
 
 def require(df: DataFrame, cols: list[str]) -> None:
     require_columns(df, cols)
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) -----------------
+
+LABEL_BALANCE_SQL = " UNION ALL ".join(f"""
+SELECT '{t}' AS table_name, CAST({lab} AS BIGINT) AS label, count(*)::BIGINT AS rows,
+       count(*) / (SELECT count(*) FROM {t}) AS share FROM {t} GROUP BY 2""" for t, _, lab, _ in TRAINING)
+
+TRAIN_TEST_LEVEL_DRIFT_SQL = " UNION ALL ".join(f"""
+SELECT * FROM (
+  SELECT '{task}' AS task, '{c}' AS column_name, level,
+         coalesce(a.n, 0)::BIGINT AS train_rows, coalesce(b.n, 0)::BIGINT AS test_rows
+  FROM (SELECT coalesce(CAST({c} AS VARCHAR), 'null') AS level, count(*) AS n
+        FROM {prefix}_train GROUP BY 1) a
+  FULL OUTER JOIN (SELECT coalesce(CAST({c} AS VARCHAR), 'null') AS level, count(*) AS n
+        FROM {prefix}_test GROUP BY 1) b USING (level))
+WHERE train_rows = 0 OR test_rows = 0""" for task, prefix, cols in DRIFT_COLUMNS for c in cols)
+
+# Candidate columns with their kind: n numeric, s text, t timestamp.
+_SELECTION_CANDIDATES = {
+    "smoker_train": [(c, "n") for c in [
+        "age", "height_cm", "weight_kg", "waist_cm", "eyesight_left", "eyesight_right",
+        "hearing_left", "hearing_right", "systolic", "relaxation", "fasting_blood_sugar",
+        "cholesterol", "triglyceride", "hdl", "ldl", "hemoglobin", "urine_protein",
+        "serum_creatinine", "ast", "alt", "gtp", "dental_caries"]],
+    "churn_train": [("CustomerId", "n"), ("Surname", "s"), ("CreditScore", "n"),
+                    ("Geography", "s"), ("Gender", "s"), ("Age", "n"), ("Tenure", "n"),
+                    ("Balance", "n"), ("NumOfProducts", "n"), ("HasCrCard", "n"),
+                    ("IsActiveMember", "n"), ("EstimatedSalary", "n"), ("snapshot_at", "t"),
+                    ("received_at", "t")],
+}
+# Schema positions (1-based) of the candidates in their tables.
+_POSITIONS = {
+    "smoker_train": {c: i + 2 for i, (c, _) in enumerate(_SELECTION_CANDIDATES["smoker_train"])},
+    "churn_train": {"CustomerId": 2, "Surname": 3, "CreditScore": 4, "Geography": 5, "Gender": 6,
+                    "Age": 7, "Tenure": 8, "Balance": 9, "NumOfProducts": 10, "HasCrCard": 11,
+                    "IsActiveMember": 12, "EstimatedSalary": 13, "snapshot_at": 15,
+                    "received_at": 16},
+}
+
+
+def _selection_rows(table: str, label: str, mode: str) -> str:
+    parts = []
+    for c, kind in _SELECTION_CANDIDATES[table]:
+        position = _POSITIONS[table][c]
+        if kind == "n":
+            x = f"trunc({c}::DOUBLE)" if mode == "int64" else f"{c}::DOUBLE"
+        elif kind == "s":
+            x = f"TRY_CAST({c} AS BIGINT)::DOUBLE" if mode == "int64" else f"TRY_CAST({c} AS DOUBLE)"
+        else:
+            x = "NULL::DOUBLE"
+        r = f"corr({x}, {label}::DOUBLE)"
+        parts.append(
+            f"SELECT '{table}' AS table_name, '{mode}' AS mode, '{c}' AS feature, "
+            f"{position} AS position, CASE WHEN isnan({r}) THEN NULL ELSE {r} END AS r, "
+            f"coalesce(NOT isnan({r}) AND abs({r}) > 0.2, false) AS selected FROM {table}")
+    return " UNION ALL ".join(parts)
+
+
+CORRELATION_FEATURE_SELECTION_SQL = " UNION ALL ".join(
+    _selection_rows(t, lab, m) for t, _, lab in SELECTION_TABLES for m in ("int64", "float64"))

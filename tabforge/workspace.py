@@ -14,14 +14,22 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder configured on the session."""
+    """Return the shared checkpoint folder configured on the session.
+
+    On a cluster the setting is required.  A local-mode session (one
+    machine) without it gets a fresh folder of its own, set on the session.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+        import tempfile
+
+        root = tempfile.mkdtemp(prefix="tabforge-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
@@ -30,3 +38,50 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` inside the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/tabforge/{job}/{uuid.uuid4().hex}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per application).
+
+    Jobs that run NumPy kernels inside tasks refer to functions of this
+    package.  When executors do not have it installed, a zip of the package
+    is written to the shared checkpoint folder and added with ``addPyFile``.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    import tabforge
+
+    pkg = os.path.dirname(os.path.abspath(tabforge.__file__))
+    folder = run_folder(spark, "package")
+    local = folder[len("file:"):] if folder.startswith("file:") else folder
+    if "://" in local:
+        raise RuntimeError("install tabforge on the executors; the checkpoint folder is not local")
+    os.makedirs(local, exist_ok=True)
+    target = os.path.join(local, "tabforge.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(pkg):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(root, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)
+
+
+def balanced(df, rows_per_partition: int = 200_000):
+    """Repartition ``df`` so partitions hold about ``rows_per_partition`` rows.
+
+    Iterative jobs pay a fixed cost per task on every pass; sizing the
+    partitions by the data keeps small tables in few tasks and spreads
+    large ones over the cluster.
+    """
+    n = df.count()
+    parts = max(1, -(-n // rows_per_partition))
+    return df.repartition(parts)
