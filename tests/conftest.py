@@ -37,8 +37,7 @@ def medium(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def odd(data_root) -> str:
-    return os.path.join(os.path.dirname(data_root.rstrip("/")), "odd") \
-        if not os.path.isdir(os.path.join(data_root, "odd")) else os.path.join(data_root, "odd")
+    return os.path.join(data_root, "odd")
 
 
 @pytest.fixture(scope="session")
@@ -49,6 +48,7 @@ def spark():
         .appName("tabforge-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
