@@ -14,14 +14,16 @@ from tabforge.operators.columns import col
 
 
 def unique_by(df: DataFrame, key: str, what: str) -> DataFrame:
-    """``df`` unchanged, failing the job if ``key`` occurs twice."""
+    """``df`` unchanged, failing the job if ``key`` occurs twice.
+
+    The check is part of the key column itself, so the optimizer cannot
+    prune it while the key is used.
+    """
     counted = df.withColumn("_copies", F.count(F.lit(1)).over(Window.partitionBy(col(key))))
-    return counted.withColumn(
-        "_copies",
-        F.when(F.col("_copies") > 1,
-               F.raise_error(F.concat(F.lit(f"{what} key {key} repeats: "),
-                                      col(key).cast("string")))),
-    ).drop("_copies")
+    checked = F.when(F.col("_copies") > 1,
+                     F.raise_error(F.concat(F.lit(f"{what} key {key} repeats: "),
+                                            col(key).cast("string")))).otherwise(col(key))
+    return counted.withColumn(key, checked).drop("_copies")
 
 
 def attach_one_to_one(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
