@@ -236,6 +236,8 @@ def cnn_resume(spark: SparkSession, data_dir: str, first: int = 1, more: int = 2
 
     folder = run_folder(spark, "digit_cnn_resume")
     state, _ = train_cnn(spark, data_dir, first, save_to=folder)
+    if state.epoch == 0:  # no full batch to train on: resume from the starting weights
+        _saver(spark, folder)(state)
     start = load_state(spark, f"{folder}/epoch_{state.epoch:05d}", ConvNet())
     _, history = train_cnn(spark, data_dir, more, save_to=folder, start=start)
     return _history_frame(spark, history)
