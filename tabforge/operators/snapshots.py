@@ -29,18 +29,21 @@ from tabforge.operators.columns import col
 
 def current_snapshots(df: DataFrame, key: str = "id",
                       order: tuple[str, ...] = ("received_at", "Balance", "Exited"),
-                      versions_col: str = "versions") -> DataFrame:
-    """One row per key: the row that is largest by ``order``, plus its distinct-row count."""
+                      versions_col: str | None = "versions") -> DataFrame:
+    """One row per key: the row that is largest by ``order``, plus its distinct-row count.
+
+    With ``versions_col=None`` the count is left out; the latest row does
+    not depend on repeats, so a single aggregation per key suffices.
+    """
     cols = df.columns
     rest = [c for c in cols if c != key and c not in order]
-    distinct = df.dropDuplicates()
     ranked = F.struct(*[col(c) for c in order], *[col(c) for c in rest])
-    latest = distinct.groupBy(col(key)).agg(
+    picked = [col(key) if c == key else F.col("_row").getField(c).alias(c) for c in cols]
+    if versions_col is None:
+        return df.groupBy(col(key)).agg(F.max(ranked).alias("_row")).select(*picked)
+    latest = df.dropDuplicates().groupBy(col(key)).agg(
         F.max(ranked).alias("_row"), F.count(F.lit(1)).alias(versions_col))
-    return latest.select(
-        *[col(key) if c == key else F.col("_row").getField(c).alias(c) for c in cols],
-        F.col(versions_col).cast("bigint").alias(versions_col),
-    )
+    return latest.select(*picked, F.col(versions_col).cast("bigint").alias(versions_col))
 
 
 def _same_row(left: DataFrame, right: DataFrame, cols: list[str]):

@@ -36,7 +36,7 @@ def train_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest version of every training id (exact re-deliveries once)."""
-    return current_snapshots(train_table(spark, data_dir), KEY, ARRIVAL_ORDER).drop("versions")
+    return current_snapshots(train_table(spark, data_dir), KEY, ARRIVAL_ORDER, versions_col=None)
 
 
 # --- casts, encoding, labels --------------------------------------------------

@@ -75,6 +75,22 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(sc.applicationId)
 
 
+def spread(df, *keys):
+    """Repartition ``df`` for a CPU-heavy stage: at least one task per core.
+
+    Adaptive execution merges small shuffle outputs into a few partitions,
+    which is right for cheap operators but leaves most cores idle under
+    model fitting, distance computations or network training.  An explicit
+    partition count (the larger of the cluster's cores and the configured
+    shuffle partitions, which grows with the data on a large cluster) is
+    kept as asked.  ``keys`` hash-partition instead of round-robin.
+    """
+    spark = df.sparkSession
+    n = max(spark.sparkContext.defaultParallelism,
+            int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(n, *keys) if keys else df.repartition(n)
+
+
 def balanced(df, rows_per_partition: int = 200_000):
     """Repartition ``df`` so partitions hold about ``rows_per_partition`` rows.
 
