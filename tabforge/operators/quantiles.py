@@ -9,8 +9,11 @@ wanted order statistic is found by narrowing a value window:
    equal-width buckets (a ``groupBy(target, bucket)`` with map-side
    combining, so at most ``targets * buckets`` rows reach the driver) and
    keeps the bucket that holds the wanted rank, with its exact min and max;
-3. once a window holds at most ``cap`` values, its distinct values and
-   their counts are gathered and the rank is read off.
+3. once a window holds at most ``cap`` values, its distinct values are
+   counted and the rank is read off.
+
+In steps 2 and 3 the wanted rank is found inside Spark by a running count
+per window, so one row per wanted rank reaches the driver.
 
 Quartile ``p`` of ``n`` sorted values is the linear interpolation at
 position ``p * (n - 1)``.
@@ -21,7 +24,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabforge.operators.columns import col
@@ -39,7 +42,7 @@ class _Window:
 
 
 def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float],
-                    cap: int = 100_000, buckets: int = 1024,
+                    cap: int = 20_000, buckets: int = 1024,
                     max_rounds: int = 200) -> dict[tuple[str, float], float | None]:
     """Exact interpolated quantiles of each column; NaN and null are skipped."""
     values = [F.when(~F.isnan(col(c).cast("double")), col(c).cast("double")) for c in cols]
@@ -88,57 +91,73 @@ def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float],
     return out
 
 
+def _distinct_windows(windows: list[_Window]) -> tuple[list[tuple[int, float, float]], list[int]]:
+    """Value ranges to count (one per column and range) and each window's range index."""
+    ranges: dict[tuple[int, float, float], int] = {}
+    index = [ranges.setdefault((w.column, w.lo, w.hi), len(ranges)) for w in windows]
+    return list(ranges), index
+
+
+def _pick(counts: DataFrame, order: str, windows: list[_Window], index: list[int]) -> dict[int, dict]:
+    """Inside Spark: for each window ``t``, the row of ``counts`` holding its wanted rank.
+
+    ``counts`` has one row per ``(u, order)`` with a count ``n``, where ``u``
+    is a value range shared by windows of the same column.  A running sum
+    of ``n`` in ``order`` within each range finds the row where each rank
+    falls.  A range's rows stay bounded (buckets, or at most ``cap``
+    distinct values), and one row per window reaches the driver.
+    """
+    spark = counts.sparkSession
+    want = spark.createDataFrame(
+        [(t, u, w.below, w.rank) for t, (w, u) in enumerate(zip(windows, index))],
+        "t int, u int, below long, rank long")
+    upto = Window.partitionBy("u").orderBy(order).rowsBetween(Window.unboundedPreceding,
+                                                              Window.currentRow)
+    seen = F.col("below") + F.col("_cum")
+    hits = (counts.withColumn("_cum", F.sum("n").over(upto))
+            .join(F.broadcast(want), "u")
+            .filter((seen > F.col("rank")) & (seen - F.col("n") <= F.col("rank")))
+            .withColumn("below", seen - F.col("n"))
+            .collect())
+    return {r["t"]: r.asDict() for r in hits}
+
+
 def _narrow(base: DataFrame, open_: list[_Window], buckets: int) -> None:
     """One pass: bucket counts inside every open window; keep the wanted bucket."""
+    ranges, index = _distinct_windows(open_)
     cells = []
-    for t, w in enumerate(open_):
-        x = F.col(f"x{w.column}")
-        width = (w.hi - w.lo) / buckets
-        b = F.least(F.floor((x - F.lit(w.lo)) / F.lit(width)), F.lit(buckets - 1))
-        cells.append(F.when((x >= w.lo) & (x <= w.hi),
-                            F.struct(F.lit(t).alias("t"), b.alias("b"), x.alias("x"))))
-    rows = (
+    for u, (c, lo, hi) in enumerate(ranges):
+        x = F.col(f"x{c}")
+        width = (hi - lo) / buckets
+        b = F.least(F.floor((x - F.lit(lo)) / F.lit(width)), F.lit(buckets - 1))
+        cells.append(F.when((x >= lo) & (x <= hi),
+                            F.struct(F.lit(u).alias("u"), b.alias("b"), x.alias("x"))))
+    counts = (
         base.select(F.explode(F.array(*cells)).alias("c"))
         .filter(F.col("c").isNotNull())
-        .groupBy("c.t", "c.b")
+        .groupBy(F.col("c.u").alias("u"), F.col("c.b").alias("b"))
         .agg(F.count(F.lit(1)).alias("n"), F.min("c.x").alias("lo"), F.max("c.x").alias("hi"))
-        .collect()
     )
-    per: dict[int, list] = {}
-    for r in rows:
-        per.setdefault(r["t"], []).append((r["b"], r["n"], r["lo"], r["hi"]))
-    for t, w in enumerate(open_):
-        seen = w.below
-        for b, n, lo, hi in sorted(per.get(t, [])):
-            if w.rank < seen + n:
-                w.lo, w.hi, w.below, w.count = lo, hi, seen, n
-                break
-            seen += n
+    for t, r in _pick(counts, "b", open_, index).items():
+        w = open_[t]
+        w.lo, w.hi, w.below, w.count = r["lo"], r["hi"], r["below"], r["n"]
 
 
 def _finish(base: DataFrame, todo: list[_Window]) -> None:
-    """Gather the distinct values of small windows and read off the ranks."""
+    """Read off the ranks of small windows from their distinct values and counts."""
     if not todo:
         return
+    ranges, index = _distinct_windows(todo)
     cells = [
-        F.when((F.col(f"x{w.column}") >= w.lo) & (F.col(f"x{w.column}") <= w.hi),
-               F.struct(F.lit(t).alias("t"), F.col(f"x{w.column}").alias("x")))
-        for t, w in enumerate(todo)
+        F.when((F.col(f"x{c}") >= lo) & (F.col(f"x{c}") <= hi),
+               F.struct(F.lit(u).alias("u"), F.col(f"x{c}").alias("x")))
+        for u, (c, lo, hi) in enumerate(ranges)
     ]
-    rows = (
+    counts = (
         base.select(F.explode(F.array(*cells)).alias("c"))
         .filter(F.col("c").isNotNull())
-        .groupBy("c.t", "c.x")
+        .groupBy(F.col("c.u").alias("u"), F.col("c.x").alias("x"))
         .agg(F.count(F.lit(1)).alias("n"))
-        .collect()
     )
-    per: dict[int, list] = {}
-    for r in rows:
-        per.setdefault(r["t"], []).append((r["x"], r["n"]))
-    for t, w in enumerate(todo):
-        seen = w.below
-        for x, n in sorted(per.get(t, [])):
-            if w.rank < seen + n:
-                w.value = x
-                break
-            seen += n
+    for t, r in _pick(counts, "x", todo, index).items():
+        todo[t].value = r["x"]
