@@ -11,11 +11,24 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DataType, DateType, DoubleType, FloatType, IntegralType,
-                               TimestampNTZType, TimestampType)
+                               StringType, TimestampNTZType, TimestampType)
 
 U32_MAX = 4294967295
 U64_LIMIT = 18446744073709551616  # 2**64
 
+# Text that a numeric cast could accept starts, after characters Spark trims
+# and an optional sign, with a digit or a point (or i/n for infinity and NaN).
+# Testing this first skips the failing parse, which is costly per row, on
+# names and codes; every text the cast accepts still reaches it.
+_MAY_BE_WHOLE = r"^[\x00-\x20]*[+-]?[0-9.]"
+_MAY_BE_REAL = r"^[\x00-\x20]*[+-]?[0-9.iInN]"
+
+
+def _guarded(col: Column, dtype: DataType, pattern: str, target: str) -> Column:
+    if isinstance(dtype, StringType):
+        return F.when(col.rlike(pattern), col.try_cast(target))
+    return col.try_cast(target)
+
 
 def to_long(col: Column, dtype: DataType) -> Column:
     """Truncate toward zero to a 64-bit integer; null when not representable.
@@ -26,14 +39,14 @@ def to_long(col: Column, dtype: DataType) -> Column:
     """
     if isinstance(dtype, (TimestampType, TimestampNTZType, DateType)):
         return F.lit(None).cast("bigint")
-    return col.try_cast("bigint")
+    return _guarded(col, dtype, _MAY_BE_WHOLE, "bigint")
 
 
 def to_double(col: Column, dtype: DataType) -> Column:
     """Cast to double; text that is not a number, timestamps and dates give null."""
     if isinstance(dtype, (TimestampType, TimestampNTZType, DateType)):
         return F.lit(None).cast("double")
-    return col.try_cast("double")
+    return _guarded(col, dtype, _MAY_BE_REAL, "double")
 
 
 def to_uint64(col: Column, dtype: DataType) -> Column:
