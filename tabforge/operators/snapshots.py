@@ -100,13 +100,18 @@ class SnapshotStore:
         pending = history.filter(F.col("_version") > committed)
         if pending.limit(1).count() == 0:
             return committed
-        affected = pending.select(col(self.key)).distinct()
-        rows = history.join(affected, self.key, "left_semi").drop("_version")
-        recomputed = current_snapshots(rows, self.key, self.order)
         old = self.current()
-        new = recomputed if old is None else old.join(affected, self.key, "left_anti").unionByName(recomputed)
+        if old is None:
+            # Nothing committed yet: every key is new and all history counts.
+            new = current_snapshots(history.drop("_version"), self.key, self.order)
+        else:
+            affected = pending.select(col(self.key)).distinct()
+            rows = history.join(affected, self.key, "left_semi").drop("_version")
+            recomputed = current_snapshots(rows, self.key, self.order)
+            new = old.join(affected, self.key, "left_anti").unionByName(recomputed)
         path = f"{self.root}/current/v{target:08d}-{uuid.uuid4().hex}"
         new.write.mode("errorifexists").parquet(path)
-        self.spark.createDataFrame([(target, path)], "version long, path string").write.mode(
+        self.spark.range(1).select(F.lit(target).cast("long").alias("version"),
+                                   F.lit(path).alias("path")).write.mode(
             "append").parquet(f"{self.root}/log")
         return target
