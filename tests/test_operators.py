@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from tabforge.functions.casts import cast_mode, to_long, to_uint64, u32_saturate, u32_wrap
+from tabforge.functions.casts import cast_mode, to_double, to_long, to_uint64, u32_saturate, u32_wrap
 from tabforge.functions.mathfn import argmax, log_softmax, sigmoid
 from tabforge.functions.metrics import bce_with_logits
 from tabforge.operators.correlation import correlation_selection, pearson
@@ -241,3 +241,70 @@ def test_partition_invariance(spark):
     q1 = exact_quantiles(df.coalesce(1), ["x"], [0.3])
     q9 = exact_quantiles(df.repartition(9), ["x"], [0.3])
     assert q1 == q9
+
+
+def test_text_cast_guard_keeps_every_parseable_text(spark):
+    texts = ["12", " 7", "\t-3", "+4", "2.7", ".5", "-.5", "1e3", "NaN", "nan", "Infinity",
+             "-inf", "abc", "", " ", "x1", "1x", "--1", "٣", "9223372036854775808", None]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    got = df.select(to_long(F.col("s"), StringType()).alias("l"),
+                    to_double(F.col("s"), StringType()).alias("d"),
+                    F.col("s").try_cast("bigint").alias("raw_l"),
+                    F.col("s").try_cast("double").alias("raw_d")).collect()
+    for t, r in zip(texts, got):
+        assert r.l == r.raw_l, t
+        assert (r.d == r.raw_d) or (r.d is not None and r.raw_d is not None
+                                    and math.isnan(r.d) and math.isnan(r.raw_d)), t
+
+
+def test_exact_quantiles_many_ranks_over_several_columns(spark):
+    rng = random.Random(11)
+    rows = [(rng.choice([0.0, 0.0, rng.uniform(0, 9)]), float(rng.randint(0, 3)),
+             rng.gauss(0, 1) if i % 9 else None) for i in range(2000)]
+    df = spark.createDataFrame(rows, "a double, b double, c double").repartition(3)
+    probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
+    got = exact_quantiles(df, ["a", "b", "c"], probs, cap=40, buckets=4)
+    for j, name in enumerate(["a", "b", "c"]):
+        clean = np.array([r[j] for r in rows if r[j] is not None])
+        for p in probs:
+            assert math.isclose(got[(name, p)], float(np.quantile(clean, p)),
+                                rel_tol=1e-12, abs_tol=1e-12), (name, p)
+
+
+def test_current_snapshots_without_versions_is_the_same_rows(spark):
+    rows = [(i % 5, float(i % 4), i % 3, float(i % 2), i % 2) for i in range(30)] * 2
+    df = spark.createDataFrame(rows, FEED)
+    with_versions = current_snapshots(df).drop("versions").collect()
+    without = current_snapshots(df, versions_col=None).collect()
+    assert sorted(map(tuple, without)) == sorted(map(tuple, with_versions))
+
+
+def test_forest_sizes_are_equal_and_complete():
+    from tabforge.plans.forest import _sizes
+
+    assert _sizes(100, 5) == [20] * 5
+    assert _sizes(7, 5) == [7]
+    assert _sizes(3, 5) == [1, 1, 1]
+    assert _sizes(12, 5) == [3] * 4
+
+
+def test_forest_scores_average_the_sub_forests(spark):
+    from tabforge.plans.forest import fit_forest, forest_scores
+
+    rng = random.Random(3)
+    rows = [(i, rng.uniform(0, 1), rng.uniform(0, 1)) for i in range(200)]
+    train = spark.createDataFrame(
+        [(i, a, b, int(a + b > 1.0)) for i, a, b in rows], "id long, a double, b double, y int")
+    test = spark.createDataFrame([(i, a, None if i == 5 else b) for i, a, b in rows[:40]],
+                                 "id long, a double, b double")
+    models = fit_forest(train, ["a", "b"], "y", trees=4, seed=1, max_depth=5, parts=2)
+    assert len(models) == 2
+    whole = {r.id: r for r in forest_scores(models, test, "id", ["a", "b"]).collect()}
+    parts = [{r.id: r.probability for r in forest_scores(m, test, "id", ["a", "b"]).collect()}
+             for m in models]
+    assert len(whole) == 40 and whole[5].prediction is None and whole[5].probability is None
+    for k, r in whole.items():
+        if k == 5:
+            continue
+        assert math.isclose(r.probability, (parts[0][k] + parts[1][k]) / 2, abs_tol=1e-12)
+        assert r.prediction == int(r.probability > 0.5)
