@@ -308,3 +308,15 @@ def test_forest_scores_average_the_sub_forests(spark):
             continue
         assert math.isclose(r.probability, (parts[0][k] + parts[1][k]) / 2, abs_tol=1e-12)
         assert r.prediction == int(r.probability > 0.5)
+
+
+def test_spread_gives_one_task_per_core_at_least(spark):
+    from tabforge.workspace import spread
+
+    small = spark.range(10).coalesce(1)
+    want = max(spark.sparkContext.defaultParallelism,
+               int(spark.conf.get("spark.sql.shuffle.partitions")))
+    assert spread(small).rdd.getNumPartitions() == want
+    keyed = spread(small.withColumn("k", F.col("id") % 3), "k")
+    assert keyed.rdd.getNumPartitions() == want
+    assert sorted(r.id for r in keyed.collect()) == list(range(10))
