@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -40,39 +41,26 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/tabforge/{job}/{uuid.uuid4().hex}"
 
 
-_SHIPPED: set[str] = set()
-
-
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers (once per application).
+    """Let tasks run this package's functions on executors that lack the package.
 
-    Jobs that run NumPy kernels inside tasks refer to functions of this
-    package.  When executors do not have it installed, a zip of the package
-    is written to the shared checkpoint folder and added with ``addPyFile``.
+    Task functions are then serialised by value, so nothing is installed or
+    copied to the executors, whatever store ``spark.checkpoint.dir`` names.
     """
-    import os
-    import zipfile
-
-    sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED:
-        return
     import tabforge
 
-    pkg = os.path.dirname(os.path.abspath(tabforge.__file__))
-    folder = run_folder(spark, "package")
-    local = folder[len("file:"):] if folder.startswith("file:") else folder
-    if "://" in local:
-        raise RuntimeError("install tabforge on the executors; the checkpoint folder is not local")
-    os.makedirs(local, exist_ok=True)
-    target = os.path.join(local, "tabforge.zip")
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
-        for root, _, files in os.walk(pkg):
-            for f in files:
-                if f.endswith(".py"):
-                    full = os.path.join(root, f)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
-    sc.addPyFile(target)
-    _SHIPPED.add(sc.applicationId)
+    cloudpickle.register_pickle_by_value(tabforge)
+
+
+def written(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared folder and return it reread.
+
+    This cuts the lineage: later steps, and tasks repeated after an executor
+    is lost, read the files instead of computing ``df`` again.
+    """
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def spread(df, *keys):
