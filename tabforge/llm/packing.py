@@ -22,6 +22,31 @@ from tabforge.workspace import ship_package
 
 LONGEST = 2048
 END = 1
+SEPARATOR = "<|endoftext|>"
+
+
+def _encode_words(texts: list[str], tokenizer, at_once: int = 512) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ids of many words in one array, with the start and number of each word's ids.
+
+    Calls cost more than words, so words are joined by a special token, which
+    splits texts wherever it stands.  Words that contain it go alone.
+    """
+    mark = tokenizer.token_to_id(SEPARATOR)
+    alone = [i for i, text in enumerate(texts) if mark is None or SEPARATOR in text]
+    plain = [*texts]
+    for i in alone:
+        plain[i] = ""
+    joined = [SEPARATOR.join([*plain[i:i + at_once], ""]) for i in range(0, len(plain), at_once)] if mark else []
+    parts = [np.array(x.ids, np.uint32) for x in tokenizer.encode_batch_fast(joined, add_special_tokens=False)]
+    pool = np.concatenate([np.zeros(0, np.uint32), *parts])
+    ends = np.flatnonzero(pool == mark) if mark else np.zeros(len(texts), np.int64)
+    begins = np.r_[0, ends[:-1] + 1][:len(ends)]
+    sizes = ends - begins if mark else np.zeros(len(texts), np.int64)
+    for i in alone:
+        ids = np.array(tokenizer.encode(texts[i], add_special_tokens=False).ids, np.uint32)
+        begins[i], sizes[i] = len(pool), len(ids)
+        pool = np.append(pool, ids)
+    return pool, begins, sizes
 
 
 def tokenise(column: pa.Array, tokenizer, end: int = END) -> tuple[np.ndarray, np.ndarray]:
@@ -34,15 +59,15 @@ def tokenise(column: pa.Array, tokenizer, end: int = END) -> tuple[np.ndarray, n
     names, first, which = np.unique(hash_words(words), return_index=True, return_inverse=True)
     data = words.data.tobytes()
     texts = [data[s:e].decode() for s, e in zip(words.starts[first].tolist(), words.ends[first].tolist())]
-    coded = [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)] + [[end]]
-    sizes = np.fromiter(map(len, coded), np.int64, len(coded))
-    pool = np.fromiter((i for ids in coded for i in ids), np.uint32, int(sizes.sum()))
-    del coded, texts
+    pool, begins, sizes = _encode_words(texts, tokenizer)
+    pool = np.append(pool, np.uint32(end))
+    begins, sizes = np.append(begins, len(pool) - 1), np.append(sizes, 1)
+    del texts
     which = np.insert(which, words.offsets[1:], len(names))
     ends = words.offsets[1:] + np.arange(1, len(words.offsets))
     spans = sizes[which]
     at = np.r_[0, np.cumsum(spans)]
-    source = np.repeat(np.r_[0, np.cumsum(sizes)][which] - at[:-1], spans)
+    source = np.repeat(begins[which] - at[:-1], spans)
     source += np.arange(len(source))
     return pool[source], at[np.r_[0, ends]]
 
@@ -81,7 +106,7 @@ def pack(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col:
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(vocabulary)
-        for batch in text_pieces(batches, size=16_000_000):
+        for batch in text_pieces(batches, size=12_000_000):
             ids, offsets = tokenise(batch["text"], tokenizer)
             document, start, size = cut(np.diff(offsets), longest)
             data, begins = ids.tobytes(), (offsets[document] + start) * 4
