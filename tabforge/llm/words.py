@@ -10,6 +10,7 @@ about 2^-64 a pair.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -65,14 +66,19 @@ def text_pieces(batches: Iterator[pa.RecordBatch], column: str = "text",
             at = to
 
 
-def split_words(column, lower: bool = False) -> Words:
-    """Find the words of every text; ``lower`` turns A-Z into a-z first."""
+def split_words(column, lower: bool = False, punctuation: bool = True) -> Words:
+    """Find the words of every text; ``lower`` turns A-Z into a-z first.
+
+    Without ``punctuation``, ASCII punctuation separates words as blanks do.
+    """
     data, bounds = text_bytes(column)
     if lower:
         data = data + ((data - np.uint8(65) < 26).astype(np.uint8) << 5)
     inside = np.ones(len(data) + 2, np.bool_)
     inside[0] = inside[-1] = False
     np.logical_and(data != 32, data - np.uint8(9) > 4, out=inside[1:-1])
+    if not punctuation:
+        inside[1:-1] &= ~np.isin(np.arange(256), list(string.punctuation.encode()))[data]
     begins = inside[1:-1] & ~inside[:-2]
     closes = inside[1:-1] & ~inside[2:]
     edges = bounds[1:-1]
