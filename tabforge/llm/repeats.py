@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tabforge.llm.words import Words, hash_windows, hash_words, split_words, window_starts
 from tabforge.sources.tables import read_table
@@ -180,14 +181,14 @@ def _kept_text(words: Words, keep: np.ndarray, layout: bool) -> pa.Array:
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   layout: bool = True) -> DataFrame:
+                   layout: bool = True, carry: list[str] | None = None) -> DataFrame:
     """Remove words covered by a 50-word window that also starts in a document with a smaller id.
 
     Words are runs of characters other than ASCII white space, compared as they
     are.  Windows are judged on the input, not on what is left.  Returns
     ``(<id_col>, n_words, n_removed, kept)``, one row per input row; ``kept`` is
     the remaining text with its line breaks, or its words joined by single
-    blanks without ``layout``.
+    blanks without ``layout``.  The columns named in ``carry`` follow in a struct, ``row``.
 
     Null and blank texts have no words and give an empty ``kept``.  Rows with a
     null id lose nothing and take nothing from others.  Rows that repeat an id
@@ -197,7 +198,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     size = docs.agg(F.sum(F.octet_length(F.col(text_col).cast("string")))).first()[0] or 0
     chunks = 1 + size // CHUNK_BYTES
     bits = max(0, int(np.ceil(np.log2(max(1, size / RANGE_BYTES)))))
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+    more = [F.struct(*carry).alias("row")] if carry else []
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"), *more)
     rows = rows.withColumn("chunk", F.pmod(F.xxhash64("id"), F.lit(chunks)))
     sent = "range long, chunk long, hashes binary, facts binary"
     answered = "chunk long, range long, step int, n long, bits binary"
@@ -221,17 +223,20 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         words = passages.words
         counts = np.diff(np.r_[0, np.cumsum(removed)][words.offsets])
         return pa.table({"id": passages.table["id"], "n_words": pa.array(np.diff(words.offsets), pa.int64()),
-                         "n_removed": pa.array(counts, pa.int64()), "kept": _kept_text(words, ~removed, layout)})
+                         "n_removed": pa.array(counts, pa.int64()), "kept": _kept_text(words, ~removed, layout),
+                         **({"row": passages.table["row"]} if carry else {})})
 
     def answer(step: int):
         return lambda rows: _answer(rows, step)
 
-    chunked = rows.groupBy("chunk")
+    chunked = rows.select("id", "text", "chunk").groupBy("chunk")
     anchors = chunked.applyInArrow(send_anchors, sent).groupBy("range").applyInArrow(answer(ANCHORS), answered)
     windows = (chunked.cogroup(anchors.groupBy("chunk")).applyInArrow(send_windows, sent)
                .groupBy("range").applyInArrow(answer(WINDOWS), answered))
-    done = chunked.cogroup(anchors.union(windows).groupBy("chunk")).applyInArrow(
-        finish, "id long, n_words long, n_removed long, kept string")
+    schema = StructType.fromDDL("id long, n_words long, n_removed long, kept string")
+    for field in rows.schema[2:-1]:
+        schema.add(field)
+    done = rows.groupBy("chunk").cogroup(anchors.union(windows).groupBy("chunk")).applyInArrow(finish, schema)
     return done.withColumnRenamed("id", id_col)
 
 
@@ -239,3 +244,15 @@ def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each of the ``documents``, as word counts and a digest of the kept words."""
     left = remove_repeats(read_table(spark, data_dir, "documents"), layout=False)
     return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size_col: str = "n_chars") -> DataFrame:
+    """``docs`` with only the kept part of each text, and its length in ``size_col`` if there is such a column.
+
+    Documents that lose all their words go; ones that had none before stay.
+    """
+    left = remove_repeats(docs, id_col, text_col, carry=docs.columns).filter("n_removed = 0 or n_removed < n_words")
+    changed = F.col("n_removed") > 0
+    values = {text_col: F.when(changed, F.col("kept")), size_col: F.when(changed, F.length("kept").cast("long"))}
+    return left.select(*(F.coalesce(values[c], F.col("row")[c]).alias(c) if c in values else F.col("row")[c].alias(c)
+                         for c in docs.columns))
