@@ -116,8 +116,8 @@ def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float] = TARGET
         carry: list[str] | None = None) -> DataFrame:
     """Give every document the rate at which to use it, for ``targets`` to hold in tokens.
 
-    ``labelled`` has ``(id, text, domain)``; rows whose domain is not among
-    ``targets`` are ignored, and of the others at most ``max_training_rows``,
+    ``labelled`` has the ``(id, domain)`` of some documents; domains that are not
+    among ``targets`` are ignored, and of the others at most ``max_training_rows``,
     chosen by a hash of the id, train the classifier.  Returns one row per input
     row with the columns named in ``carry`` (all, if null) and ``mix_tokens``,
     ``mix_domains`` (domain probabilities, in order of ``targets``), ``mix_rate``
@@ -133,10 +133,11 @@ def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float] = TARGET
     shares = [share / sum(targets.values()) for share in targets.values()]
     if min(shares) <= 0:
         raise ValueError("target weights must be positive")
-    sample = (labelled.filter(F.col("domain").isin(list(targets))).select("id", "domain", F.coalesce("text", F.lit("")).alias("text"))
+    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    chosen = (labelled.filter(F.col("domain").isin(list(targets))).groupBy("id").agg(F.min("domain").alias("domain"))
               .orderBy(F.xxhash64("id"), "id").limit(max_training_rows))
+    sample = docs.select(F.col(id_col).alias("id"), text.alias("text")).join(F.broadcast(chosen), "id")
     tables, priors = train_domains(sample, list(targets))
-    text = F.col(text_col).cast("string")
     kept = F.struct(*(carry or docs.columns)).alias("row")
     scored = written(with_posteriors(docs.select(kept, F.col(id_col).alias("id"), text.alias("text")), tables, priors), "mixing")
     rate = _rate(F.col("p"), fit_rates(scored, shares, least), least)
@@ -146,10 +147,10 @@ def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float] = TARGET
 
 
 def labelled_domains(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``(id, text, domain)`` of labelled documents: the language, or ``poor`` for low quality."""
+    """``(id, domain)`` of labelled documents: the language, or ``poor`` for low quality."""
     rows = labels.filter("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    return docs.join(rows, "doc_id").select(
-        F.col("doc_id").alias("id"), "text", F.when(F.col("quality") == 0, "poor").otherwise(F.col("lang")).alias("domain"))
+    return docs.select("doc_id", "lang").join(rows, "doc_id").select(
+        F.col("doc_id").alias("id"), F.when(F.col("quality") == 0, "poor").otherwise(F.col("lang")).alias("domain"))
 
 
 def document_rates(spark: SparkSession, data_dir: str) -> DataFrame:

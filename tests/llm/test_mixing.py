@@ -48,8 +48,7 @@ def test_odd_rows(spark):
     rows = [(1, "the cat and the dog", "x"), (1, "the cat and the dog", "x"), (None, "und der Hund", "y"), (3, None, "z"), (4, "", "z"),
             (5, "und " * 50_000, "z")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, tokens string")
-    known = spark.createDataFrame([(i, t, d) for i in range(5) for t, d in (("the and", "en"), ("und der", "de"), ("?", None), ("x", "other"))],
-                                  "id long, text string, domain string")
+    known = spark.createDataFrame([(1, "en"), (5, "de"), (5, "de"), (3, None), (4, "other"), (None, "en")], "id long, domain string")
     got = mix(docs, known, {"en": 1, "de": 1})
     assert got.columns == ["doc_id", "text", "tokens", "mix_tokens", "mix_domains", "mix_rate", "mix_copies"]
     assert sorted(r["mix_tokens"] for r in got.collect()) == [0, 0, 3, 5, 5, 50_000]
