@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabforge.sources.tables import read_table
-from tabforge.workspace import run_folder, ship_package, written
+from tabforge.workspace import run_folder, ship_package, spread, written
 
 ARCHIVE, INDEX = "archive/data.warc.gz", "indexes/index.cdx"
 PACKAGE_BYTES = 256_000_000
@@ -205,7 +205,7 @@ def read_packages(packages: DataFrame, folder: str) -> DataFrame:
                         yield pa.RecordBatch.from_pylist(rows, fields)
                         rows, held = [], 0
 
-    return (packages.select("path").mapInArrow(ranges, "path string, start long, sizes array<long>").repartition("path", "start")
+    return (spread(packages.select("path").mapInArrow(ranges, "path string, start long, sizes array<long>"), "path", "start")
             .mapInArrow(read, "page_id long, url string, payload binary, payload_bytes long, payload_digest string, "
                               "record_type string, refers_to long"))
 
