@@ -16,13 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabforge.llm.words import hash_words, split_words, text_pieces
+from tabforge.llm.words import Words, hash_words, split_words, text_pieces
 from tabforge.sources.tables import read_table
 from tabforge.workspace import ship_package
 
 LONGEST = 2048
 END = 1
 SEPARATOR = "<|endoftext|>"
+PUNCTUATION = b",.!?;:*%$&#|"
 
 
 def _encode_words(texts: list[str], tokenizer, at_once: int = 512) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -49,13 +50,27 @@ def _encode_words(texts: list[str], tokenizer, at_once: int = 512) -> tuple[np.n
     return pool, begins, sizes
 
 
+def _part(words: Words) -> Words:
+    """Cut words where common punctuation follows an ASCII letter."""
+    data = words.data
+    letter = (data | 32) - np.uint8(97) < 26
+    cuts = np.zeros(len(data), np.bool_)
+    cuts[1:] = letter[:-1] & np.isin(np.arange(256), list(PUNCTUATION))[data[1:]]
+    cuts[words.starts] = False  # there, the letter before ends another text
+    cuts = np.flatnonzero(cuts)
+    starts = np.sort(np.r_[words.starts, cuts])
+    first = np.r_[words.starts, len(data)][words.offsets]
+    return Words(data, starts, np.sort(np.r_[words.ends, cuts]), np.searchsorted(starts, first))
+
+
 def tokenise(column: pa.Array, tokenizer, end: int = END) -> tuple[np.ndarray, np.ndarray]:
     """Ids of every text followed by ``end``, as one array, and each text's offsets in it.
 
-    Each distinct word is encoded once.  That equals encoding whole texts for
-    tokenizers that drop white space and never join what it separates.
+    Each distinct word is encoded once, in lower case and apart from punctuation
+    after it.  That equals encoding whole texts for tokenizers that lower-case,
+    drop white space and never join letters with what follows them.
     """
-    words = split_words(column)
+    words = _part(split_words(column, lower=True))
     names, first, which = np.unique(hash_words(words), return_index=True, return_inverse=True)
     data = words.data.tobytes()
     texts = [data[s:e].decode() for s, e in zip(words.starts[first].tolist(), words.ends[first].tolist())]
