@@ -29,7 +29,7 @@ from tabforge.workspace import ship_package, written
 K1, B = 1.2, 0.75
 BLOCK = 32
 COMMON = 16  # a term is common in a shard if one document in so many holds it
-SHARD_BYTES = 24_000_000
+SHARD_BYTES = 10_000_000
 QUERY_TERMS = 2_000_000  # terms of the queries that are broadcast together
 DECIMALS = 6
 
