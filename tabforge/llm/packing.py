@@ -23,7 +23,7 @@ from tabforge.workspace import ship_package
 LONGEST = 2048
 END = 1
 SEPARATOR = "<|endoftext|>"
-PUNCTUATION = b",.!?;:*%$&#|"
+PUNCTUATION = b",.!?;:*%$&#"  # not the signs that special tokens are written with
 
 
 def _encode_words(texts: list[str], tokenizer, at_once: int = 512) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
