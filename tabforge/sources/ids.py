@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabforge.workspace import written
+
 
 def with_file_position(df: DataFrame) -> DataFrame:
     """Add ``_file`` and ``_row`` (row index inside the file) to a Parquet scan."""
@@ -50,7 +52,9 @@ def ordinals_by_key(df: DataFrame, key: str, ordinal_col: str = "_ordinal",
     a row's local position follows from ``monotonically_increasing_id``
     (partition index in the upper bits, row number in the lower bits), and
     the row count of all earlier partitions comes from one small aggregate
-    over partition counts.  ``key`` must be unique.
+    over partition counts.  The positions are written before they are counted:
+    Spark samples range boundaries anew for each plan, so a second pass over
+    the rows could cut them elsewhere.  ``key`` must be unique.
     """
     n = buckets or max(1, df.sparkSession.sparkContext.defaultParallelism)
     local = (
@@ -62,6 +66,7 @@ def ordinals_by_key(df: DataFrame, key: str, ordinal_col: str = "_ordinal",
             F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("long"), 33),
         )
     )
+    local = written(local, "ordinals")
     counts = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",

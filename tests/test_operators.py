@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
@@ -189,6 +190,15 @@ def test_ordinals_by_key_follow_key_order(spark):
     assert [o for _, o in got] == list(range(500))
 
 
+def test_ordinals_of_a_large_table_with_more_columns(spark):
+    df = spark.range(2_000_000).select(F.xxhash64("id").alias("k"), F.col("id").alias("other"))
+    rows = ordinals_by_key(df, "k")
+    before = F.lag("k").over(Window.partitionBy(F.floor(F.col("_ordinal") / 1000)).orderBy("_ordinal"))
+    found = rows.withColumn("before", before).agg(F.count_distinct("_ordinal"), F.min("_ordinal"), F.max("_ordinal"),
+                                                  F.count_if(F.col("before") >= F.col("k"))).first()
+    assert tuple(found) == (2_000_000, 0, 1_999_999, 0)
+
+
 def test_file_order_ids(spark, scratch_dir):
     path = f"{scratch_dir}/ids"
     spark.createDataFrame([(i * 7 % 11,) for i in range(50)], "v long").coalesce(1) \
