@@ -128,9 +128,10 @@ def threshold(scores: DataFrame) -> float:
     good, bad = sum(r["a"] for r in bins), sum(r["b"] for r in bins)
     if not good or not bad:
         return 0.0
-    below, above, best = 0, bad, (2.0, 0.0)
-    for r in bins:
-        best = min(best, (abs(below / good - above / bad), r["score"] - 0.005))
+    below, above, best, last = 0, bad, (2.0, 0.0), bins[0]["score"]
+    for r in bins:  # each time, half-way from the scores before to these
+        best = min(best, (abs(below / good - above / bad), (last + r["score"]) / 2))
+        last = r["score"]
         below, above = below + r["a"], above - r["b"]
     return best[1]
 
