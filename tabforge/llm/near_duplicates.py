@@ -31,7 +31,7 @@ SIMILAR = 75  # per cent
 ROWS, BANDS = 4, 32
 AGREE = 72
 BUCKET_ROWS = 4096
-GROUP_SHINGLES = 4_000_000
+GROUP_SHINGLES = 1_500_000
 
 
 def minima(sets: np.ndarray, offsets: np.ndarray, count: int, seed: int = 7) -> np.ndarray:

@@ -121,7 +121,7 @@ def pack(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col:
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(vocabulary)
-        for batch in text_pieces(batches, size=12_000_000):
+        for batch in text_pieces(batches, size=8_000_000):
             ids, offsets = tokenise(batch["text"], tokenizer)
             document, start, size = cut(np.diff(offsets), longest)
             data, begins = ids.tobytes(), (offsets[document] + start) * 4
