@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tabforge.functions.casts import u32_saturate, u32_wrap
 from tabforge.functions.metrics import accuracy
+from tabforge.operators.columns import drop_columns
 from tabforge.operators.correlation import THRESHOLD, pearson
 from tabforge.operators.features import fill_constant, fill_mean
 from tabforge.operators.joins import attach_one_to_one, unmatched_right_keys
@@ -21,7 +22,7 @@ from tabforge.operators.rows import first_rows, last_rows
 from tabforge.plans.preparation import Prepared, Roles, prepare_table, roles_from_table
 from tabforge.sources.csv import declared_schema, read_csv, write_csv
 from tabforge.sources.tables import read_table, task_template
-from tabforge.workspace import balanced, run_folder
+from tabforge.workspace import balanced, run_folder, written
 
 log = logging.getLogger(__name__)
 
@@ -244,6 +245,17 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select("model", "n", "accuracy", F.col("rank").cast("int"))
 
 
+def column_dropping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training rows without columns that no model uses.
+
+    Identifying columns go where the table has them, exact in case; ``Cabin``
+    must be there.
+    """
+    train = read_table(spark, data_dir, "passenger_train")
+    kept = drop_columns(train, ["PassengerId", "Name", "Ticket", "sex"])
+    return drop_columns(kept, ["Cabin"], strict=True)
+
+
 # --- perceptron under an accuracy gate -------------------------------------------------------
 
 MLP_HIDDEN = (512, 256)
@@ -303,15 +315,22 @@ def accuracy_gated_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(records, "attempt int, seed bigint, accuracy double, accepted boolean")
 
 
+HISTORY_SCHEMA = "attempt int, epoch int, loss double, accuracy double"
+
+
+def mlp_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loss before and template accuracy after every pass of each gated training attempt, written as a table."""
+    _, _, history = gated_training(spark, data_dir)
+    return written(spark.createDataFrame(history, HISTORY_SCHEMA), "passenger_mlp_history")
+
+
 def mlp_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Survival class per test passenger from the gated perceptron, written as a submission."""
     from tabforge.plans.submission import write_submission
     from tabforge.plans.mlp_scoring import score_mlp
 
     model, _, history = gated_training(spark, data_dir)
-    hist_path = run_folder(spark, "passenger_mlp_history")
-    spark.createDataFrame(history, "attempt int, pass int, loss double, accuracy double") \
-        .write.mode("errorifexists").parquet(hist_path)
+    written(spark.createDataFrame(history, HISTORY_SCHEMA), "passenger_mlp_history")
     test = model_frame(read_table(spark, data_dir, "passenger_test"))
     scored = score_mlp(test, model, KEY, "features").select(KEY, F.col("prediction").alias(LABEL))
     return write_submission(spark, scored, "passenger_mlp_submission")
@@ -321,6 +340,10 @@ def mlp_submission(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _TEMPLATE = "(SELECT id, target FROM submission_templates WHERE competition = 'passengers')"
 
+COLUMN_DROPPING_SQL = """
+SELECT Survived, Pclass, Sex, Age, SibSp, Parch, Fare, Embarked FROM passenger_train
+"""
+
 CONSTANT_FILL_SQL = """
 SELECT PassengerId, coalesce(Embarked, 'S') AS Embarked, coalesce(Fare, 0.0) AS Fare
 FROM passenger_test

@@ -80,6 +80,26 @@ def assign_batches(rows: DataFrame, key: str, size: int) -> DataFrame:
     return out.filter(F.col("batch") < full)
 
 
+EPOCHS = 199
+ORDER_SEED = 17
+
+
+def epoch_batch_order(spark: SparkSession, data_dir: str, epochs: int = EPOCHS,
+                      seed: int = ORDER_SEED, size: int = 64) -> DataFrame:
+    """The batch that stands at each position of each epoch, drawn anew per epoch from ``seed``.
+
+    Epochs are of equal length, so one distributed sort by epoch and hash gives all positions.
+    """
+    batches = train_table(spark, data_dir).select(KEY).distinct().count() // size
+    visits = spark.range(epochs * batches).select(
+        (F.floor(F.col("id") / max(1, batches)) + 1).cast("int").alias("epoch"),
+        (F.col("id") % max(1, batches)).alias("batch"))
+    drawn = visits.withColumn(
+        "_turn", F.struct("epoch", F.xxhash64(F.lit(seed), "epoch", "batch").alias("draw"), "batch"))
+    return ordinals_by_key(drawn, "_turn").select(
+        "epoch", (F.col("_ordinal") % max(1, batches) + 1).alias("position"), "batch")
+
+
 def mse_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean squared error of a hemoglobin-based score against the smoking label."""
     df = train_table(spark, data_dir).select(

@@ -7,11 +7,15 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabforge.operators.columns import col, require_columns
+from tabforge.functions.casts import cast_mode, to_long
+from tabforge.operators.columns import col, numeric_columns, require_columns
 from tabforge.operators.correlation import correlation_selection
 from tabforge.operators.features import pack_columns_arrow, pixel_columns
+from tabforge.operators.ranking import ranking_quality
+from tabforge.plans import churn, smoker
+from tabforge.plans.linear import LinearModel, fit_logistic, least_squares, moments
 from tabforge.sources.tables import read_table
-from tabforge.workspace import run_folder
+from tabforge.workspace import run_folder, written
 
 log = logging.getLogger(__name__)
 
@@ -131,8 +135,51 @@ def correlation_feature_selection(spark: SparkSession, data_dir: str,
     return out
 
 
-def require(df: DataFrame, cols: list[str]) -> None:
-    require_columns(df, cols)
+def unsigned_correlation_selection(spark: SparkSession, data_dir: str,
+                                   threshold: float = 0.2) -> DataFrame:
+    """Correlation selection of candidates cast to unsigned 64-bit integers; text counts as null."""
+    parts = []
+    for table, key, label in SELECTION_TABLES:
+        df = read_table(spark, data_dir, table)
+        numeric = set(numeric_columns(df))
+        cands = [c for c in df.columns if c not in (key, label)]
+        values = df.select(col(label), *[
+            (cast_mode(col(c), df.schema[c].dataType, "uint64") if c in numeric
+             else F.lit(None).cast("double")).alias(c) for c in cands])
+        sel = correlation_selection(values, label, cands, "float64", threshold)
+        parts.append(sel.select(F.lit(table).alias("table_name"), "feature", "n", "r", "selected"))
+    return parts[0].unionByName(parts[1])
+
+
+def holdout_auc_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the smoker and churn models rank outcomes they have not seen.
+
+    Rows whose id is divisible by 5 are held out of feature selection and
+    fitting.  Scores stay linear: probabilities near 0 or 1 would round to ties.
+    """
+    reports = []
+    for task, rows, label, select in [
+            ("smoker", smoker.train_table(spark, data_dir).dropDuplicates(), smoker.LABEL,
+             smoker.selected_screening_features),
+            ("churn", churn.current_training_rows(spark, data_dir), churn.LABEL,
+             churn.selected_churn_features)]:
+        rows = written(rows, f"{task}_holdout")
+        held_out = F.col("id") % 5 == 0
+        feats = select(rows.filter(~held_out))
+        types = {f.name: f.dataType for f in rows.schema.fields}
+        whole = rows.select("id", label, *[to_long(col(c), types[c]).cast("double").alias(c) for c in feats])
+        whole = whole.dropna(subset=[label, *feats])
+        learnt = whole.filter(~held_out)
+        if task == "smoker":
+            weights, bias = least_squares(moments(learnt, feats, label))
+        else:
+            fitted = fit_logistic(learnt, feats, label)
+            weights, bias = fitted.weights, fitted.bias
+        score = LinearModel(feats, weights, bias, "identity").score()
+        quality = ranking_quality(whole.filter(held_out).select(score.alias("score"), label), "score", label)
+        reports.append(quality.select(F.lit(task).alias("task"), F.array(*map(F.lit, feats)).alias("features"),
+                                      "n", "positives", "auc"))
+    return reports[0].unionByName(reports[1])
 
 
 # --- reference SQL (DuckDB, tables registered as views under their names) -----------------
@@ -192,5 +239,20 @@ def _selection_rows(table: str, label: str, mode: str) -> str:
     return " UNION ALL ".join(parts)
 
 
+
+def _unsigned_rows(table: str, label: str) -> str:
+    parts = []
+    for c, kind in _SELECTION_CANDIDATES[table]:
+        x = (f"CASE WHEN trunc({c}::DOUBLE) >= 0 AND trunc({c}::DOUBLE) < 18446744073709551616.0 "
+             f"AND NOT isnan({c}::DOUBLE) THEN trunc({c}::DOUBLE) END" if kind == "n" else "NULL::DOUBLE")
+        r = f"corr({x}, {label}::DOUBLE)"
+        parts.append(f"SELECT '{table}' AS table_name, '{c}' AS feature, count({x})::BIGINT AS n, "
+                     f"CASE WHEN isnan({r}) THEN NULL ELSE {r} END AS r, "
+                     f"coalesce(NOT isnan({r}) AND abs({r}) > 0.2, false) AS selected FROM {table}")
+    return " UNION ALL ".join(parts)
+
+
+UNSIGNED_CORRELATION_SELECTION_SQL = " UNION ALL ".join(_unsigned_rows(t, lab) for t, _, lab in SELECTION_TABLES)
+
 CORRELATION_FEATURE_SELECTION_SQL = " UNION ALL ".join(
     _selection_rows(t, lab, m) for t, _, lab in SELECTION_TABLES for m in ("int64", "float64"))

@@ -9,9 +9,13 @@ what other CSV tools expect.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
+
+from tabforge.operators.columns import col
 
 _COMMON = {
     "header": "true",
@@ -33,22 +37,61 @@ def read_csv(
     """Read CSV files with a header.
 
     With ``schema`` the columns are taken as declared and no inference pass
-    runs.  Without it types are inferred and 32-bit integers are widened to
-    64 bits, so ids and counts come back as ``bigint``.  ``multi_line`` is
+    runs.  Without it each column gets the type that :func:`typed` finds for
+    its values.  ``multi_line`` is
     needed only when quoted fields hold line breaks; it makes each file a
     single split.
     """
     reader = spark.read.options(**_COMMON).option("multiLine", str(multi_line).lower())
     if schema is not None:
         return reader.option("enforceSchema", "false").schema(schema).csv(path)
-    df = reader.option("inferSchema", "true").csv(path)
-    widened = [
-        F.col(f"`{f.name}`").cast(LongType()).alias(f.name)
-        if isinstance(f.dataType, IntegerType)
-        else F.col(f"`{f.name}`")
-        for f in df.schema.fields
-    ]
-    return df.select(*widened)
+    return typed(reader.csv(path))
+
+
+# Narrowest type first: the form its text takes.
+_FORMS = {
+    "bigint": r"^[+-]?[0-9]+$",
+    "double": r"^[+-]?([0-9]+\.?[0-9]*([eE][+-]?[0-9]+)?|\.[0-9]+([eE][+-]?[0-9]+)?|NaN|Inf|Infinity)$",
+    "boolean": r"^(?i:true|false)$",
+    "timestamp": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})?$",
+}
+
+
+def typed(text: DataFrame) -> DataFrame:
+    """Columns of text under the narrowest type that holds all their values.
+
+    Types are ``bigint``, ``double``, ``boolean`` and ``timestamp``, else
+    ``string``, also for columns without a value.  Blanks around a number
+    make it text, and empty text is null.  All columns are judged in one pass.
+    """
+    values = {c: F.nullif(col(c), F.lit("")) for c in text.columns}
+    fits = text.agg(*[
+        F.bool_and(F.when(v.isNotNull(), v.rlike(form) & v.try_cast(kind).isNotNull())).alias(f"{i}_{kind}")
+        for i, v in enumerate(values.values()) for kind, form in _FORMS.items()]).first()
+    return text.select(*[
+        v.try_cast(next((kind for kind in _FORMS if fits[f"{i}_{kind}"]), "string")).alias(c)
+        for i, (c, v) in enumerate(values.items())])
+
+
+def read_csv_bundle(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The CSV files ``train``, ``test`` and ``template`` of one task in ``folder``, with inferred types."""
+    return {name: read_csv(spark, f"{folder}/{name}", multi_line=True) for name in ("train", "test", "template")}
+
+
+def bundle_report(bundle: dict[str, DataFrame]) -> DataFrame:
+    """Type, rows and nulls of every column of a task's files, and whether ``train`` and ``test`` agree on its type."""
+    types = {name: dict(df.dtypes) for name, df in bundle.items()}
+    parts = []
+    for name, df in bundle.items():
+        other = types.get({"train": "test", "test": "train"}.get(name), {})
+        counts = df.agg(F.count(F.lit(1)).alias("rows"), *[
+            F.count_if(col(c).isNull()).alias(f"n{i}") for i, c in enumerate(df.columns)])
+        parts.append(counts.select(F.inline(F.array(*[
+            F.struct(F.lit(name).alias("file"), F.lit(c).alias("column_name"), F.lit(i + 1).alias("position"),
+                     F.lit(kind).alias("data_type"), F.col("rows"), F.col(f"n{i}").alias("nulls"),
+                     F.lit(other[c] == kind if c in other else None).cast("boolean").alias("same_type"))
+            for i, (c, kind) in enumerate(df.dtypes)]))))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def write_csv(

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabforge.workspace import written
+from tabforge.workspace import spread_by_range, written
 
 
 def with_file_position(df: DataFrame) -> DataFrame:
@@ -56,9 +56,8 @@ def ordinals_by_key(df: DataFrame, key: str, ordinal_col: str = "_ordinal",
     Spark samples range boundaries anew for each plan, so a second pass over
     the rows could cut them elsewhere.  ``key`` must be unique.
     """
-    n = buckets or max(1, df.sparkSession.sparkContext.defaultParallelism)
     local = (
-        df.repartitionByRange(n, key)
+        (df.repartitionByRange(buckets, key) if buckets else spread_by_range(df, key))
         .sortWithinPartitions(key)
         .withColumn("_part", F.spark_partition_id())
         .withColumn(

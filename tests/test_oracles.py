@@ -8,6 +8,9 @@ from oracle import close_rows, duck
 from tabforge.plans import churn, digits, passengers, smoker, tasks
 
 CASES = [
+    ("column_dropping", passengers.column_dropping, passengers.COLUMN_DROPPING_SQL),
+    ("unsigned_correlation_selection", tasks.unsigned_correlation_selection,
+     tasks.UNSIGNED_CORRELATION_SELECTION_SQL),
     ("constant_fill", passengers.constant_fill, passengers.CONSTANT_FILL_SQL),
     ("mean_imputation", passengers.mean_imputation, passengers.MEAN_IMPUTATION_SQL),
     ("keyed_column_attach", passengers.keyed_column_attach, passengers.KEYED_COLUMN_ATTACH_SQL),
