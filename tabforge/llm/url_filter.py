@@ -8,8 +8,8 @@ log-likelihoods, divided by the URL's length, decides on URLs without a rule.
 Its threshold is where as many allowed as blocked URLs fall on the wrong side.
 
 Counts cover all URLs with a rule.  They are turned into one log-ratio for each
-character sequence and stored in a table of fixed size, addressed by hash, so
-the model fits every task however large the table of URLs is.
+character sequence and stay in Spark tables keyed by the sequence, which grow
+with the URLs.  To score, the distinct sequences of all URLs are joined to them.
 """
 
 from __future__ import annotations
@@ -29,8 +29,8 @@ RULES = {
     "com/de/": "block",
 }
 ORDER = 3  # longest context, in characters
-SLOTS = 1 << 15  # per length of context
 ALPHABET = 100.0
+UNIT = 1e-6  # log-ratios are whole multiples of it, so that sums do not depend on their order
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -67,15 +67,11 @@ def _positions(text: Column) -> Column:
     return F.sequence(F.lit(ORDER + 1), F.length(text))
 
 
-def _slot(sequence: Column) -> Column:
-    return F.pmod(F.xxhash64(sequence), F.lit(SLOTS)).cast("int")
-
-
-def train(urls: DataFrame) -> list[list[float]]:
+def train(urls: DataFrame) -> list[DataFrame]:
     """Log-ratios of allowed to blocked URLs from ``(u, good)`` rows.
 
-    One list for each context length from 0 to ``ORDER``, by slot of the
-    character sequence; NaN where no sequence was seen.
+    One table ``(s, ratio)`` for each context length from 0 to ``ORDER``, with a
+    row for each character sequence seen; ``ratio`` counts ``UNIT``.
     """
     text = _padded(F.col("u"))
     found = F.flatten(F.transform(_positions(text), lambda at: F.array(*(_sequence(text, at, n) for n in range(ORDER + 1)))))
@@ -98,27 +94,25 @@ def train(urls: DataFrame) -> list[list[float]]:
             ((F.col(k) + F.col(f"{k}_next") * F.col(f"{k}_less")) / (F.col(f"{k}_all") + F.col(f"{k}_next"))).alias(f"{k}_p")
             for k in kinds)), "url-model")
         shorter = own.select(F.col("s").alias("tail"), *(F.col(f"{k}_p").alias(f"{k}_less") for k in kinds))
-        times = F.col("a") + F.col("b")
-        table = [float("nan")] * SLOTS
-        for slot, weight in (own.groupBy(_slot(F.col("s")).alias("slot"))
-                             .agg(F.sum(times * F.log(F.col("a_p") / F.col("b_p"))) / F.sum(times)).collect()):
-            table[slot] = weight
-        tables.append(table)
+        tables.append(own.select("s", F.round(F.log(F.col("a_p") / F.col("b_p")) / UNIT).cast("long").alias("ratio")))
     return tables
 
 
-def log_ratio(url: Column, tables: list[list[float]]) -> Column:
-    """Log-likelihood ratio of ``url`` per character; each character by its longest known context."""
-    text = _padded(url)
-    weights = [F.split(F.lit(",".join(f"{w:.4g}" for w in table)), ",").cast("array<double>") for table in tables]
-
-    def add(total: Column, at: Column) -> Column:
-        ratio = F.lit(0.0)
-        for size, table in enumerate(weights):
-            ratio = F.nanvl(F.get(table, _slot(_sequence(text, at, size))), ratio)
-        return total + ratio
+def log_ratios(urls: DataFrame, tables: list[DataFrame]) -> DataFrame:
+    """Log-likelihood ratio per character of each URL, each character by its longest known context.
 
-    return F.when(F.length(url) > 0, F.aggregate(_positions(text), F.lit(0.0), add) / F.length(url)).otherwise(0.0)
+    Takes ``(row, u)`` with a unique ``row`` and returns ``(row, ratio)`` for URLs that are not empty.
+    """
+    text = _padded(F.col("u"))
+    placed = urls.filter("u <> ''").select("row", F.explode(F.transform(
+        _positions(text), lambda at: _sequence(text, at, ORDER))).alias("s"))
+    weights = placed.select("s").distinct()
+    for size, table in enumerate(tables):
+        known = table.select(F.col("s").alias(f"s{size}"), F.col("ratio").alias(f"ratio{size}"))
+        weights = weights.join(known, F.substring("s", ORDER + 1 - size, size + 1) == F.col(f"s{size}"), "left")
+    longest_first = [f"ratio{size}" for size in reversed(range(len(tables)))]
+    weights = written(weights.select("s", F.coalesce(*longest_first, F.lit(0)).alias("ratio")), "url-model")
+    return placed.join(weights, "s").groupBy("row").agg((F.sum("ratio") * UNIT / F.count(F.lit(1))).alias("ratio"))
 
 
 def threshold(scores: DataFrame) -> float:
@@ -151,18 +145,20 @@ def filter_urls(pages: DataFrame, rules: dict[str, str] = RULES, id_col: str = "
     """
     url = F.coalesce(F.col(url_col).cast("string"), F.lit(""))
     host, path = host_and_path(url)
-    rows = (pages.select(F.col(id_col).alias("id"), url.alias("u"), host.alias("host"), path.alias("path"))
-            .withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules)))
+    rows = written(pages.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), url.alias("u"),
+                                host.alias("host"), path.alias("path"))
+                   .withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules)), "urls")
     allowing = F.col("rule").isin([r for r, says in rules.items() if says == "allow"])
     ruled = rows.filter("rule is not null").select("u", allowing.alias("good"))
     if ruled.agg(F.count_distinct("good")).first()[0] < 2:
-        ratio, least = F.lit(0.0), 0.0
+        rows, least = rows.withColumn("ratio", F.lit(0.0)), 0.0
     else:
         held = F.pmod(F.xxhash64("u"), F.lit(4)) == 0
-        ratio = log_ratio(F.col("u"), train(ruled.filter(~held)))
-        least = threshold(ruled.filter(held).select(ratio.alias("score"), "good"))
+        ratios = written(log_ratios(rows.select("row", "u"), train(ruled.filter(~held))), "urls")
+        rows = rows.join(ratios, "row", "left").withColumn("ratio", F.coalesce("ratio", F.lit(0.0)))
+        least = threshold(rows.filter(held & F.col("rule").isNotNull()).select(F.col("ratio").alias("score"), allowing.alias("good")))
     verdict = F.when(allowing, "allow").when(F.col("rule").isNotNull(), "block").when(F.col("score") >= 0, "allow").otherwise("block")
-    return (rows.withColumn("score", ratio - least)
+    return (rows.withColumn("score", F.col("ratio") - least)
             .select(F.col("id").alias(id_col), "host", "path", "rule", verdict.alias("verdict"), "score"))
 
 

@@ -59,3 +59,13 @@ def test_url_rules_and_models(spark):
         assert got[i]["verdict"] == ("allow" if good else "block"), url
     assert url_filter.filter_urls(pages.limit(0)).count() == 0
     assert url_filter.filter_urls(pages.limit(9), {}).count() == 9
+
+
+def test_unseen_characters_weigh_nothing_beside_many_known_sequences(spark):
+    rng = np.random.default_rng(2)
+    letters = np.array(list("abcdefghijklmnopqrstuvwxyz0123456789"))
+    known = [f"http://x.com/{'fr' if i % 2 else 'de'}/{''.join(rng.choice(letters, 40))}" for i in range(3000)]
+    unseen = [chr(0x4E00 + 50 * i) * 3 + chr(0x4E01 + 50 * i) for i in range(40)]
+    pages = spark.createDataFrame(list(enumerate(known + unseen)), "page_id long, url string")
+    scores = {r["score"] for r in url_filter.filter_urls(pages).filter("page_id >= 3000").collect()}
+    assert len(scores) == 1
