@@ -72,17 +72,17 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bands[full] = mix(hash_windows(least.reshape(-1), ROWS)[::ROWS].reshape(-1, BANDS) + salts)
         flat = pa.array(bands.reshape(-1).view(np.int64))
         yield pa.RecordBatch.from_arrays([
-            batch["id"], pa.array(sizes), pa.array(prints[0].view(np.int64)),
+            batch["row"], batch["id"], pa.array(sizes), pa.array(prints[0].view(np.int64)),
             pa.array(prints[1].view(np.int64)),
             pa.array([x.tobytes() for x in signature], pa.binary()),
             pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, BANDS, dtype=np.int32)), flat),
-        ], ["id", "n", "p", "q", "signature", "bands"])
+        ], ["row", "id", "n", "p", "q", "signature", "bands"])
 
 
 def _bucket_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links that join members of a bucket whose signatures agree often enough."""
     for table, cuts in whole_groups(batches):
-        ids = table["id"].to_numpy()
+        ids = table["row"].to_numpy()
         marks = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(len(ids), -1)
         sizes = np.diff(cuts)
         first = cuts[:-1][sizes == 2]  # most buckets are a pair: all compared at once
@@ -99,7 +99,7 @@ def _bucket_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _set_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links between members of a candidate group, decided by their full sets."""
     for table, cuts in whole_groups(batches):
-        ids = table["id"].to_numpy()
+        ids = table["row"].to_numpy()
         a, b = [ids[:0]], [ids[:0]]
         for lo, hi in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
             sets, offsets = shingle_sets(table["text"].slice(lo, hi - lo), WORDS)
@@ -126,46 +126,59 @@ def _set_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
 
 
+def _groups(rows: DataFrame) -> DataFrame:
+    """``(row, id, n, first_id, kept)`` from ``(row, id, text)`` with a unique ``row``.
+
+    ``first_id`` is the smallest id in the row's group, null if none has one; one row of each group is ``kept``.
+    """
+    ship_package(rows.sparkSession)
+    sketches = written(rows.select("row", "id", "text").mapInArrow(
+        _sketch, "row long, id long, n long, p long, q long, signature binary, bands array<long>"), "near-duplicates")
+    # Smallest id first, rows without one last.
+    place = F.struct(F.col("id").isNull().alias("none"), F.col("id").alias("id"), F.col("row").alias("row"))
+    some = sketches.filter("n > 0")
+    firsts = written(some.groupBy("n", "p", "q").agg(F.min(place).alias("first")), "near-duplicates")
+    unique = some.join(firsts.select("first.row"), "row", "left_semi")
+
+    members = unique.select("row", F.explode("bands").alias("band"))
+    shared = members.groupBy("band").agg(F.count(F.lit(1)).alias("c")).filter("c > 1").select("band")
+    near = written(members.join(shared, "band", "left_semi").join(unique.select("row", "signature"), "row"), "near-duplicates")
+    likely = (in_blocks(near.withColumn("w", F.lit(1)), "band", "row", "w", BUCKET_ROWS)
+              .select("k", "i", "j", "row", "signature").mapInArrow(_bucket_links, "a long, b long").distinct())
+    groups = connected_components(likely).select(F.col("node").alias("row"), F.col("component").alias("g"))
+
+    weights = groups.join(unique.select("row", "n"), "row")
+    dealt = in_blocks(weights, "g", "row", "n", GROUP_SHINGLES).select("k", "i", "j", "row")
+    compared = (dealt.join(rows.select("row", "text"), "row").repartition("k", "i", "j")
+                .sortWithinPartitions("k", "i", "j", "row"))
+    links = compared.select("k", "i", "j", "row", "text").mapInArrow(_set_links, "a long, b long")
+    components = connected_components(links).select(F.col("node").alias("row"), F.col("component").alias("c"))
+
+    linked = firsts.withColumn("row", F.col("first.row")).join(components, "row", "left")
+    leads = linked.filter("c is not null").groupBy("c").agg(F.min("first").alias("lead"))
+    leads = linked.join(leads, "c", "left").select("n", "p", "q", F.coalesce("lead", "first").alias("lead"))
+    return (sketches.select("row", "id", "n", "p", "q").join(leads, ["n", "p", "q"], "left")
+            .select("row", "id", "n", F.when(F.col("lead").isNull(), F.col("id")).otherwise(F.col("lead.id")).alias("first_id"),
+                    F.coalesce(F.col("lead.row") == F.col("row"), F.lit(True)).alias("kept")))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents whose word shingles overlap by 75 per cent or more.
 
     A-Z is lower-cased and a word is a run of characters other than ASCII
     white space.  Returns ``(<id_col>, n_shingles, component_id, kept)``, one
     row per input row: ``component_id`` is the smallest id reachable over
-    links, ``kept`` marks the document that has it.
+    links, ``kept`` marks one row that has it.
 
-    Null and blank texts have no shingles and are linked with nothing; so are
-    rows with a null id, whose ``component_id`` is null and which are kept.
-    Rows that repeat an id and text share a component and are all marked as
-    their id is.  Other columns are ignored.  An empty table gives no rows.
+    Null and blank texts have no shingles and are linked with nothing.  Rows
+    are documents of their own, also if they repeat an id or have none; where
+    no row of a group has an id, ``component_id`` is null and one row is kept.
+    Other columns are ignored.  An empty table gives no rows.
     """
-    ship_package(docs.sparkSession)
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    sketches = written(texts.mapInArrow(
-        _sketch, "id long, n long, p long, q long, signature binary, bands array<long>"), "near-duplicates")
-    some = sketches.filter("n > 0 and id is not null")
-    firsts = some.groupBy("n", "p", "q").agg(F.min("id").alias("first"))
-    unique = some.join(firsts.select(F.col("first").alias("id")), "id", "left_semi").dropDuplicates(["id"])
-
-    members = unique.select("id", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.count(F.lit(1)).alias("c")).filter("c > 1").select("band")
-    near = written(members.join(shared, "band", "left_semi").join(unique.select("id", "signature"), "id"), "near-duplicates")
-    likely = (in_blocks(near.withColumn("w", F.lit(1)), "band", "id", "w", BUCKET_ROWS)
-              .select("k", "i", "j", "id", "signature").mapInArrow(_bucket_links, "a long, b long").distinct())
-    groups = connected_components(likely).select(F.col("node").alias("id"), F.col("component").alias("g"))
-
-    weights = groups.join(unique.select("id", "n"), "id")
-    dealt = in_blocks(weights, "g", "id", "n", GROUP_SHINGLES).select("k", "i", "j", "id")
-    compared = (dealt.join(texts.filter("id is not null"), "id").repartition("k", "i", "j")
-                .sortWithinPartitions("k", "i", "j", "id"))
-    links = compared.select("k", "i", "j", "id", "text").mapInArrow(_set_links, "a long, b long")
-    components = connected_components(links).select(F.col("node").alias("first"), F.col("component").alias("c"))
-
-    joined = (sketches.select("id", "n", "p", "q").join(firsts, ["n", "p", "q"], "left")
-              .join(components, "first", "left"))
-    component = F.when(F.col("id").isNotNull(), F.coalesce("c", "first", "id"))
-    return joined.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), component.alias("component_id"),
-                         F.coalesce(component == F.col("id"), F.lit(True)).alias("kept"))
+    rows = written(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("id"),
+                               F.col(text_col).cast("string").alias("text")), "near-duplicates")
+    return _groups(rows).select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
+                                F.col("first_id").alias("component_id"), "kept")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,6 +187,8 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Keep one document, that with the smallest id, of each near-duplicate group."""
-    gone = near_duplicates(docs, id_col, text_col).filter("not kept").select(id_col).distinct()
-    return docs.join(gone, id_col, "left_anti")
+    """Keep one row, one with the smallest id, of each near-duplicate group."""
+    rows = written(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")), "near-duplicates")
+    gone = _groups(rows.select("row", F.col("doc")[id_col].cast("long").alias("id"),
+                               F.col("doc")[text_col].cast("string").alias("text"))).filter("not kept").select("row")
+    return rows.join(gone, "row", "left_anti").select("doc.*")

@@ -123,6 +123,14 @@ def test_near_duplicates_of_odd_rows(spark):
     assert near_duplicates.near_duplicates(odd_docs(spark).limit(0)).count() == 0
 
 
+def test_one_row_of_each_text_is_left_whatever_the_ids(spark):
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(30)) for x in "abcd")
+    docs = spark.createDataFrame([(1, a), (1, a), (None, b), (None, b), (5, a + " more"), (5, c), (None, d), (7, d), (8, ""), (8, "")],
+                                 "doc_id long, text string").repartition(3)
+    left = [tuple(r) for r in near_duplicates.drop_near_duplicates(docs).collect()]
+    assert sorted(left, key=str) == sorted([(1, a), (None, b), (5, c), (7, d), (8, ""), (8, "")], key=str)
+
+
 def test_toxicity_on_held_out_rows(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     scored = toxicity.document_toxicity(spark, folder)
