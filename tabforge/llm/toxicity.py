@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tabforge.llm.words import text_pieces
 from tabforge.sources.tables import read_table
@@ -110,10 +111,10 @@ def learn_lexicon(labelled: DataFrame, least: int = 3, largest: int = 20_000) ->
 
 
 def match(docs: DataFrame, lexicon: dict[str, float], exceptions: Iterable[str] = EXCEPTIONS,
-          carry: str = "") -> DataFrame:
+          carry: Iterable[str] = ()) -> DataFrame:
     """Lexicon weight and number of words of each ``text``; keeps ``id`` and the columns in ``carry``."""
     entries = dict(lexicon) | {f" {x} ": 0.0 for x in exceptions}
-    kept = [c.split()[0] for c in carry.split(",") if c]
+    kept = list(carry)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finder = ahocorasick.Automaton()
@@ -139,8 +140,8 @@ def match(docs: DataFrame, lexicon: dict[str, float], exceptions: Iterable[str]
                 [batch["id"], *(batch[c] for c in kept), pa.array(weights, pa.float64()), pa.array(sizes, pa.int64())],
                 ["id", *kept, "weight", "words"])
 
-    return docs.select("id", *kept, "text").mapInArrow(
-        scan, f"id long, {carry + ', ' if carry else ''}weight double, words long")
+    schema = StructType([*docs.select("id", *kept).schema]).add("weight", "double").add("words", "long")
+    return docs.select("id", *kept, "text").mapInArrow(scan, schema)
 
 
 def fit_curve(x: np.ndarray, y: np.ndarray, penalty: float = 0.05, steps: int = 60) -> list[float]:
@@ -159,13 +160,14 @@ def fit_curve(x: np.ndarray, y: np.ndarray, penalty: float = 0.05, steps: int =
 
 def toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
              label_col: str = "toxic", held_out: str = "false", max_training_rows: int = 20_000,
-             exceptions: Iterable[str] = EXCEPTIONS) -> DataFrame:
+             exceptions: Iterable[str] = EXCEPTIONS, carry: list[str] | None = None) -> DataFrame:
     """Score every document between 0 and 1; higher is likelier toxic.
 
     Learns from at most ``max_training_rows`` labelled rows, chosen by a hash of
     their id; three quarters give the lexicon and one quarter the curve.  Rows
     for which the SQL condition ``held_out`` holds are never learnt from.
     Returns ``(<id_col>, held_out, score, predicted)``, one row per input row.
+    The columns named in ``carry`` follow in a struct, ``row``.
 
     Null and empty texts have no weight and get the lowest score.  Rows with a
     null id are scored too.  Labels that are null or not 0 or 1, and those
@@ -173,8 +175,10 @@ def toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_co
     """
     spark = docs.sparkSession
     ship_package(spark)
+    more = ["row"] if carry else []
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"),
-                       F.coalesce(F.expr(held_out), F.lit(False)).alias("held_out"))
+                       F.coalesce(F.expr(held_out), F.lit(False)).alias("held_out"),
+                       *(F.struct(*carry).alias(c) for c in more))
     chosen = (labels.filter(F.col(label_col).isin(0, 1))
               .select(F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("int").alias("toxic"))
               .filter(~F.coalesce(F.expr(held_out.replace(id_col, "id")), F.lit(True)))
@@ -182,7 +186,7 @@ def toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_co
               .orderBy("dealt", "id").limit(max_training_rows))
     sample = rows.filter("not held_out").join(F.broadcast(chosen), "id")
     lexicon = learn_lexicon(sample.filter("dealt % 4 <> 0").select("text", "toxic"))
-    curve = match(sample.filter("dealt % 4 = 0"), lexicon, exceptions, "toxic int").toPandas()
+    curve = match(sample.filter("dealt % 4 = 0"), lexicon, exceptions, ["toxic"]).toPandas()
     # Expected counts keep the curve sane where few or no rows of one kind are known.
     share = 100 * curve["weight"] / (curve["words"] + 20)
     x = np.c_[np.log1p(curve["weight"]), np.log1p(share)]
@@ -191,9 +195,9 @@ def toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_co
     z = (F.lit(base) + by_weight * F.log1p("weight")
          + by_share * F.log1p(100 * F.col("weight") / (F.col("words") + 20)))
     score = 1 / (1 + F.exp(-z))
-    return (match(rows, lexicon, exceptions, "held_out boolean")
+    return (match(rows, lexicon, exceptions, ["held_out", *more])
             .select(F.col("id").alias(id_col), "held_out", score.alias("score"),
-                    (score >= REJECT_FROM).cast("int").alias("predicted")))
+                    (score >= REJECT_FROM).cast("int").alias("predicted"), *more))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,6 +207,5 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Documents that are not predicted to be toxic; rows with a null id stay."""
-    bad = toxicity(docs, labels, id_col, text_col).filter("predicted = 1").select(id_col).distinct()
-    return docs.join(bad, id_col, "left_anti")
+    """Documents that are not predicted to be toxic, each row judged by its own text."""
+    return toxicity(docs, labels, id_col, text_col, carry=docs.columns).filter("predicted = 0").select("row.*")

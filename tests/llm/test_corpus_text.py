@@ -149,3 +149,13 @@ def test_toxicity_of_odd_rows(spark):
     assert toxicity.toxicity(docs.limit(0), labels.limit(0)).count() == 0
     # Made-up insults: the second hides its letters behind digits and look-alikes.
     assert [x.split() for x in toxicity.fold(["You ZORGLE!", "yоu z0rg|e"])] == [["you", "zorgle"]] * 2
+
+
+def test_toxic_rows_go_and_clean_ones_stay_whatever_the_ids(spark):
+    # Made-up insults and small talk.
+    bad, good = "you zorgle blimpet, what a zorgle", "what a fine day for a walk in town"
+    known = [(i, f"{bad if i % 2 else good} {i}") for i in range(200)]
+    docs = spark.createDataFrame([*known, (None, bad), (None, good), (500, bad), (500, good)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, toxic int")
+    left = [tuple(r) for r in toxicity.drop_toxic(docs, labels).collect()]
+    assert sorted(left, key=str) == sorted([*known[::2], (None, good), (500, good)], key=str)
