@@ -2,20 +2,22 @@
 
 A naive Bayes classifier, trained on a labelled table, gives every document a
 probability for each domain.  A document's tokens then count towards each
-domain by that probability.  Projected gradient descent finds a rate for each
-document, at least ``least`` copies, so that the expected tokens of the domains
-come as close as possible, in weighted least squares, to the target shares.
-
-Rates depend on a document's probabilities only.  These are rounded to hundredths,
-so a step of the descent is one pass over a small table of token sums that Spark
-grouped by them, and the fitted steps are replayed in an expression for each
-document.
+domain by that probability.  Every document gets a rate, at least ``least``
+copies, so that the expected tokens of the domains come as close as possible, in
+weighted least squares, to the target shares.  Of all such rates, those nearest
+to one copy are 1 plus a weighted sum of the document's probabilities, held to
+``least``; Newton's method finds the one weight for each domain.
+
+Probabilities are rounded to hundredths, so a step of the search is one pass over
+a small table of token sums that Spark grouped by them.
 """
 
 from __future__ import annotations
 
 import math
+import warnings
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ from tabforge.sources.tables import read_table
 from tabforge.workspace import written
 
 SLOTS = 1 << 14
-STEP = 1.8  # below 2, the descent cannot overshoot
+NEAR_ONE = 1e-7  # weight of the rates' distance from 1 beside the distance from the targets
 TEMPER = 0.5  # likelihoods are divided by the number of words to this power
 
 # Expected share of the tokens by domain: clean text by language, and text of poor quality.
@@ -82,33 +84,64 @@ def _rate(p: Column, steps: list[list[float]], least: float) -> Column:
     return F.aggregate(table, F.lit(1.0), step)
 
 
-def fit_rates(members: DataFrame, shares: list[float], least: float = 0.0, most_steps: int = 100,
+def fit_rates(members: DataFrame, shares: list[float], least: float = 0.0, most_steps: int = 200,
               close: float = 1e-3) -> list[list[float]]:
-    """Gradients of the descent towards ``shares``, from ``(p, tokens)`` rows.
+    """What to take off the rate 1 for each domain to reach ``shares``, from ``(p, tokens)`` rows; empty without tokens.
 
     The total is the smallest at which no domain needs fewer tokens than it has.
-    Stops when every domain is within ``close`` of the total from its target, or
-    no longer comes nearer.
+    Warns if rates of at least ``least`` leave a domain further than ``close`` of
+    the total from its target, and raises if ``most_steps`` passes find no solution.
     """
     groups = written(members.groupBy("p").agg(F.sum("tokens").cast("double").alias("tokens")).filter("tokens > 0"), "rates")
-
-    def totals(steps: list[list[float]]) -> list[float]:
-        counted = _rate(F.col("p"), steps, least) * F.col("tokens")
-        return [x or 0.0 for x in groups.agg(*(F.sum(counted * F.get("p", i)) for i in range(len(shares)))).first()]
-
-    now = totals([])
-    whole = max((n / s for n, s in zip(now, shares)), default=0.0)
-    steps: list[list[float]] = []
-    before = float("inf")
-    while whole and len(steps) < most_steps:
-        off = [(n - whole * s) / (whole * s) for n, s in zip(now, shares)]
-        loss = sum(s * x * x for s, x in zip(shares, off))
-        if max(abs(s * x) for s, x in zip(shares, off)) <= close or loss > 0.9999 * before:
-            break
-        before = loss
-        steps.append([round(STEP * x, 6) for x in off])
-        now = totals(steps)
-    return steps
+    n = len(shares)
+    pairs = [(i, j) for i in range(n) for j in range(i, n)]
+
+    def at(weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """A convex function of the weights, with the domains' tokens as its slope, and its curvature."""
+        x = F.lit(0.0)
+        for i, w in enumerate(weights.tolist()):
+            x = x + F.get("p", i) * w
+        free = 1 + F.col("x") > least
+        value = F.when(free, F.col("x") + F.col("x") * F.col("x") / 2).otherwise(least * F.col("x") - (least - 1) ** 2 / 2)
+        rate = F.greatest(F.lit(float(least)), 1 + F.col("x"))
+        bent = F.when(free, F.col("tokens")).otherwise(0.0)
+        row = [v or 0.0 for v in groups.withColumn("x", x).agg(
+            F.sum(value * F.col("tokens")), *(F.sum(rate * F.col("tokens") * F.get("p", i)) for i in range(n)),
+            *(F.sum(bent * F.get("p", i) * F.get("p", j)) for i, j in pairs)).first()]
+        curve = np.zeros((n, n))
+        for (i, j), v in zip(pairs, row[n + 1:]):
+            curve[i, j] = curve[j, i] = v
+        return row[0], np.array(row[1:n + 1]), curve
+
+    weights = np.zeros(n)
+    now = [float(x or 0.0) for x in groups.agg(*(F.sum(F.col("tokens") * F.get("p", i)) for i in range(n))).first()]
+    whole = max((t / s for t, s in zip(now, shares)), default=0.0)
+    if not whole:
+        return []
+    wanted = np.array(shares)  # all sums below are parts of the whole
+
+    def loss(weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray, np.ndarray]:
+        value, totals, curve = at(weights)
+        pull = NEAR_ONE * wanted
+        return (value / whole - wanted @ weights + pull @ weights ** 2 / 2, totals / whole - wanted + pull * weights,
+                curve / whole + np.diag(pull), totals / whole)
+
+    value, slope, curve, totals = loss(weights)
+    size = 1.0
+    for _ in range(most_steps):
+        if np.abs(slope / wanted).max() <= close / 100:
+            off = np.abs(totals - wanted).max()
+            if off > close:
+                warnings.warn(f"target shares cannot be met: a domain stays {off:.1%} of all tokens away", stacklevel=2)
+            return [(-weights).round(6).tolist()]
+        step = -np.linalg.solve(curve, slope)
+        found = loss(weights + size * step)
+        if found[0] <= value + 1e-4 * size * (slope @ step) + 1e-12 * abs(value):
+            weights, size = weights + size * step, min(1.0, 4 * size)
+            value, slope, curve, totals = found
+        else:
+            size /= 4
+    raise RuntimeError(f"no rates found in {most_steps} steps")
 
 
 def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float] = TARGETS, id_col: str = "doc_id",

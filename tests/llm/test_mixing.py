@@ -44,6 +44,16 @@ def test_rates_solve_the_least_squares_problem(spark, least):
     assert rate.min() >= least
 
 
+def test_rare_domains_reach_their_targets(spark):
+    tokens = [950_000, 30_000, 10_000, 500, 9_500]
+    members = spark.createDataFrame([([float(i == d) for i in range(5)], n) for d, n in enumerate(tokens)], "p array<double>, tokens long")
+    rate = np.ones(5)
+    for gradient in fit_rates(members, list(TARGETS.values()), 1.0):
+        rate = np.maximum(1.0, rate - np.array(gradient))
+    totals = rate * tokens
+    assert totals / totals.sum() == pytest.approx(list(TARGETS.values()), rel=0.01)
+
+
 def test_odd_rows(spark):
     rows = [(1, "the cat and the dog", "x"), (1, "the cat and the dog", "x"), (None, "und der Hund", "y"), (3, None, "z"), (4, "", "z"),
             (5, "und " * 50_000, "z")]
