@@ -1,6 +1,6 @@
 """Licence scan by digests of canonical texts.
 
-A text is reduced to what makes it the same licence: copyright lines go, case,
+A text is reduced to what makes it the same licence: copyright statements go, case,
 punctuation and white space go, and spellings that licences use side by side
 become one.  The SHA-256 of the rest is looked up among the digests of known
 licence texts and notices.  Both the whole text and each of its lines are
@@ -10,12 +10,15 @@ both found.  Known texts are few, so the lookup is a broadcast hash join.
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabforge.sources.tables import read_table
 
-# Notices and short licences by SPDX identifier, as their authors publish them.
+# Notices and short licences by SPDX identifier, as their authors publish them; longer ones are in licence_texts.
 KNOWN = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License");'),
@@ -47,28 +50,50 @@ THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH RE
 # Spellings that count as equal, as regular expressions over lower-case text, and the one kept.
 SPELLINGS = [
     (r"licence", "license"),
-    (r"creative commons attribution", "cc by"),
+    (r"creative\s+commons\s+attribution", "cc by"),
     (r"https://", "http://"),
-    (r"\b(?:version|ver\.|v\.?) ?(?=\d)", "version "),
+    (r"\b(?:version|ver\.|v\.?)\s*(?=\d)", "version "),
     (r"merchantibility", "merchantability"),
     (r"non-?infringement", "noninfringement"),
     (r"sub-license", "sublicense"),
-    (r"copyright owner", "copyright holder"),
+    (r"copyright\s+owner", "copyright holder"),
 ]
-COPYRIGHT_LINE = r"(?im)^[^\p{L}\n]*(?:copyright\b(?=[^\n]*(?:\d{4}|\(c\)|©))|©|\(c\) *\d{4}|all rights reserved)[^\n]*$"
+# Where a notice begins that follows a copyright statement in its line.
+NOTICE = (r"\b(?:(?:dual-)?licen[sc]ed under|(?:released|distributed|available) under|this (?:work|program|software|file|code) is"
+          r"|permission (?:is hereby granted|to use)|redistribution and use)\b")
+COPYRIGHT = (r"(?m)(?:^[^\p{L}\n]*|(?<=[.;]) +)(?:copyright\b(?=[^\n]*(?:\d{4}|\(c\)|©))|©|\(c\) *\d{4}|all rights reserved)"
+             rf"[^\n]*?(?={NOTICE}|$)")
 
 
 def canonical(text: Column) -> Column:
-    """``text`` without copyright lines, case, punctuation and white space, in one spelling."""
-    out = F.lower(F.regexp_replace(text, COPYRIGHT_LINE, ""))
+    """``text`` without copyright statements, case, punctuation and white space, in one spelling."""
+    out = F.lower(text)
+    marked = out.contains("copyright") | out.contains("©") | out.contains("(c)") | out.contains("all rights reserved")
+    out = F.when(marked, F.regexp_replace(out, COPYRIGHT, "")).otherwise(out)  # most texts need no search
     for other, kept in SPELLINGS:
         out = F.regexp_replace(out, other, kept)
     return F.regexp_replace(out, r"[^\p{L}\p{N}]+", "")
 
 
+def _forms(text: str) -> set[str]:
+    """``text`` as it is also found: under other titles or none, without its appendix or the appendix's
+    example, and with each paragraph in one line.
+    """
+    forms = {text}
+    title, _, body = text.partition("\n\n")
+    if title.endswith("License") and "\n" not in title and body:
+        forms |= {body, f"The {text}", f"The {title} ({title.split()[0]})\n\n{body}"}
+    end = re.search("END OF TERMS AND CONDITIONS", text)
+    if end:
+        forms |= {text[:end.start()], text[:end.end()], text.replace("Copyright [yyyy] [name of copyright owner]", "")}
+    return forms | {"\n\n".join(" ".join(part.split()) for part in form.split("\n\n")) for form in forms}
+
+
 def known_licences(spark: SparkSession) -> DataFrame:
     """``(licence, text)`` of the licence texts and notices known here."""
-    return spark.createDataFrame(KNOWN, "licence string, text string")
+    whole = [(f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in files("tabforge.llm").joinpath("licence_texts").iterdir()]
+    return spark.createDataFrame([(name, form) for name, text in KNOWN + whole for form in sorted(_forms(text))],
+                                 "licence string, text string")
 
 
 def scan_licences(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import numpy as np
 
 from tabforge.llm import licences, similar_vectors, url_filter
@@ -43,6 +45,18 @@ def test_licences(spark):
     assert licences.scan_licences(docs.limit(0), licences.known_licences(spark)).count() == 0
 
 
+def test_full_licence_texts_and_notices_beside_copyright(spark):
+    folder = Path(licences.__file__).parent / "licence_texts"
+    names = ["Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "Unlicense"]
+    texts = [(folder / f"{name}.txt").read_text() for name in names]
+    texts[0] = texts[0].replace("[yyyy] [name of copyright owner]", "2020 Jo Doe")
+    unwrapped = ["\n\n".join(" ".join(part.split()) for part in text.split("\n\n")) for text in texts]
+    lines = ["Copyright 2020 X. Licensed under the MIT License.", "Licensed under the MIT License. Copyright (c) 2020 X."]
+    docs = spark.createDataFrame(list(enumerate(texts + unwrapped + lines)), "doc_id long, text string")
+    got = {r["doc_id"]: r["licence"] for r in licences.scan_licences(docs, licences.known_licences(spark)).collect()}
+    assert [got[i] for i in range(len(got))] == names * 2 + ["MIT"] * 2
+
+
 def test_url_rules_and_models(spark):
     urls = [f"http://{h}.site.{end}/{path}/{i}" for i in range(60) for h in ("a", "www.b")
             for end, path in (("org", "fr"), ("com", "fr"), ("com", "de"), ("xx", "de"), ("xx", "fr"))]
