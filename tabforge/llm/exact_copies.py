@@ -20,7 +20,6 @@ in vain, never missed.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -42,9 +41,9 @@ SLOTS = 1 << 20
 GROUP_BYTES = 16_000_000
 
 
-@cache
 def _powers(base: int, prime: int, n: int) -> np.ndarray:
-    out = np.ones(n, np.uint64)
+    """The first ``n`` powers of ``base``, modulo ``prime``."""
+    out = np.ones(max(n, 1), np.uint64)
     have = 1
     while have < n:
         more = min(have, n - have)
@@ -67,14 +66,15 @@ def fingerprints(column: pa.Array, bytes_at_once: int = 1 << 20) -> tuple[np.nda
     """Packed fingerprints of the texts, and the factors that shift what follows each of them."""
     data, bounds = text_bytes(column)
     prints, shifts = np.zeros(len(bounds) - 1, np.uint64), np.zeros(len(bounds) - 1, np.uint64)
+    most = int(min(bounds[-1], max(bytes_at_once, np.diff(bounds).max(initial=0))))
+    powers = [_powers(base, prime, most) for base, prime in zip(BASES, PRIMES)]
     at = 0
     while at < len(prints):
         to = max(at + 1, int(np.searchsorted(bounds, bounds[at] + bytes_at_once, "right")) - 1)
         part = data[bounds[at]:bounds[to]].astype(np.uint64) + np.uint64(1)
         starts, ends = bounds[at:to] - bounds[at], bounds[at + 1:to + 1] - bounds[at]
-        for base, prime in zip(BASES, PRIMES):
-            powers = _powers(base, prime, 1 << max(20, (len(part) - 1).bit_length()))[:len(part)]
-            sums = np.r_[np.uint64(0), np.cumsum(part * powers)]
+        for base, prime, power in zip(BASES, PRIMES, powers):
+            sums = np.r_[np.uint64(0), np.cumsum(part * power[:len(part)])]
             own = (sums[ends] - sums[starts]) % np.uint64(prime) * _raised(pow(base, -1, prime), starts, prime) % np.uint64(prime)
             prints[at:to] = prints[at:to] << np.uint64(HALF) | own
             shifts[at:to] = shifts[at:to] << np.uint64(HALF) | _raised(base, ends - starts, prime)
