@@ -190,7 +190,8 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     known = rows.join(equal, "row", "left").withColumn("same", F.coalesce("same", F.array("row")))
     # Smallest id first, rows without one last.
     first = F.min(F.struct(F.col("id").isNull().alias("none"), F.col("id").alias("id"), F.col("row").alias("row")))
-    groups = known.groupBy("n", "same").agg(first.alias("first"), F.count(F.lit(1)).alias("size"))
+    # Written, so that the join shuffles the rows by themselves and Spark can split those of a large group.
+    groups = written(known.groupBy("n", "same").agg(first.alias("first"), F.count(F.lit(1)).alias("size")), "exact-copies")
     return known.join(groups, ["n", "same"]).select(
         F.col("id").alias(id_col), F.col("first.id").alias("keep_id"), F.col("size").alias("group_size"),
         (F.col("first.row") == F.col("row")).alias("kept"), *(F.col("own")[name].alias(name) for name in measures))

@@ -24,7 +24,7 @@ from tabforge.llm.components import connected_components
 from tabforge.llm.groups import forest, in_blocks, whole_groups
 from tabforge.llm.words import hash_windows, mix, shingle_sets, text_pieces
 from tabforge.sources.tables import read_table
-from tabforge.workspace import ship_package, written
+from tabforge.workspace import discard, ship_package, written
 
 WORDS = 5
 SIMILAR = 75  # per cent
@@ -146,6 +146,7 @@ def _groups(rows: DataFrame) -> DataFrame:
     likely = (in_blocks(near.withColumn("w", F.lit(1)), "band", "row", "w", BUCKET_ROWS)
               .select("k", "i", "j", "row", "signature").mapInArrow(_bucket_links, "a long, b long").distinct())
     groups = connected_components(likely).select(F.col("node").alias("row"), F.col("component").alias("g"))
+    discard(near)
 
     weights = groups.join(unique.select("row", "n"), "row")
     dealt = in_blocks(weights, "g", "row", "n", GROUP_SHINGLES).select("k", "i", "j", "row")

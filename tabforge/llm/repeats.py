@@ -23,13 +23,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tabforge.llm.words import Words, hash_windows, hash_words, split_words, window_starts
+from tabforge.llm.words import Words, hash_windows, hash_words, split_words, text_pieces, window_starts
 from tabforge.sources.tables import read_table
 from tabforge.workspace import ship_package
 
 WINDOW = 50
 BLOCK = WINDOW // 2
-CHUNK_BYTES = 12_000_000
+CHUNK_BYTES = 8_000_000
 RANGE_BYTES = 16_000_000
 ANCHORS, WINDOWS = 0, 1
 
@@ -180,6 +180,18 @@ def _kept_text(words: Words, keep: np.ndarray, layout: bool) -> pa.Array:
     return pa.StringArray.from_buffers(len(sizes), pa.py_buffer(offsets), pa.py_buffer(data))
 
 
+def _finished(table: pa.Table, words: Words, removed: np.ndarray, layout: bool) -> pa.Table:
+    """Result rows for texts of which the words marked in ``removed`` go."""
+    counts = np.diff(np.r_[0, np.cumsum(removed)][words.offsets])
+    kept = _kept_text(words, ~removed, layout)
+    if layout:  # texts that lose nothing come from the table, as they are
+        both = pa.chunked_array([*table["text"].chunks, kept])
+        kept = both.take(pa.array(np.arange(len(counts)) + np.where(counts > 0, len(counts), 0)))
+    return pa.table({"id": table["id"], "n_words": pa.array(np.diff(words.offsets), pa.int64()),
+                     "n_removed": pa.array(counts, pa.int64()), "kept": kept,
+                     **({"row": table["row"]} if "row" in table.column_names else {})})
+
+
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    layout: bool = True, carry: list[str] | None = None) -> DataFrame:
     """Remove words covered by a 50-word window that also starts in a document with a smaller id.
@@ -190,9 +202,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     the remaining text with its line breaks, or its words joined by single
     blanks without ``layout``.  The columns named in ``carry`` follow in a struct, ``row``.
 
-    Null and blank texts have no words and give an empty ``kept``.  Rows with a
-    null id lose nothing and take nothing from others.  Rows that repeat an id
-    keep passages they share with each other.  Other columns are ignored.
+    With ``layout``, a text that loses nothing stays as it is, null included;
+    without, null and blank texts give an empty ``kept``.  Rows with a null id
+    lose nothing and take nothing from others.  Rows that repeat an id keep
+    passages they share with each other.  Other columns are ignored.
     """
     ship_package(docs.sparkSession)
     size = docs.agg(F.sum(F.octet_length(F.col(text_col).cast("string")))).first()[0] or 0
@@ -200,7 +213,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     bits = max(0, int(np.ceil(np.log2(max(1, size / RANGE_BYTES)))))
     more = [F.struct(*carry).alias("row")] if carry else []
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"), *more)
-    rows = rows.withColumn("chunk", F.pmod(F.xxhash64("id"), F.lit(chunks)))
+    alone = rows.filter("id is null")
+    rows = rows.filter("id is not null").withColumn("chunk", F.pmod(F.xxhash64("id"), F.lit(chunks)))
     sent = "range long, chunk long, hashes binary, facts binary"
     answered = "chunk long, range long, step int, n long, bits binary"
 
@@ -220,24 +234,26 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         anchored = passages.answers(answers, ANCHORS, len(passages.anchors()[0]))
         values, _ = passages.windows(anchored)
         removed = passages.removed(passages.answers(answers, WINDOWS, len(values)))
-        words = passages.words
-        counts = np.diff(np.r_[0, np.cumsum(removed)][words.offsets])
-        return pa.table({"id": passages.table["id"], "n_words": pa.array(np.diff(words.offsets), pa.int64()),
-                         "n_removed": pa.array(counts, pa.int64()), "kept": _kept_text(words, ~removed, layout),
-                         **({"row": passages.table["row"]} if carry else {})})
+        return _finished(passages.table, passages.words, removed, layout)
+
+    def untouched(batches):
+        for batch in text_pieces(batches):
+            words = split_words(batch["text"])
+            done = _finished(pa.Table.from_batches([batch]), words, np.zeros(len(words.starts), np.bool_), layout)
+            yield from done.to_batches()
 
     def answer(step: int):
         return lambda rows: _answer(rows, step)
 
-    chunked = rows.select("id", "text", "chunk").groupBy("chunk")
+    chunked = rows.groupBy("chunk")  # all three searches read one shuffle
     anchors = chunked.applyInArrow(send_anchors, sent).groupBy("range").applyInArrow(answer(ANCHORS), answered)
     windows = (chunked.cogroup(anchors.groupBy("chunk")).applyInArrow(send_windows, sent)
                .groupBy("range").applyInArrow(answer(WINDOWS), answered))
     schema = StructType.fromDDL("id long, n_words long, n_removed long, kept string")
     for field in rows.schema[2:-1]:
         schema.add(field)
-    done = rows.groupBy("chunk").cogroup(anchors.union(windows).groupBy("chunk")).applyInArrow(finish, schema)
-    return done.withColumnRenamed("id", id_col)
+    done = chunked.cogroup(anchors.union(windows).groupBy("chunk")).applyInArrow(finish, schema)
+    return done.union(alone.mapInArrow(untouched, schema)).withColumnRenamed("id", id_col)
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,8 +267,9 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Documents that lose all their words go; ones that had none before stay.
     """
-    left = remove_repeats(docs, id_col, text_col, carry=docs.columns).filter("n_removed = 0 or n_removed < n_words")
-    changed = F.col("n_removed") > 0
-    values = {text_col: F.when(changed, F.col("kept")), size_col: F.when(changed, F.length("kept").cast("long"))}
-    return left.select(*(F.coalesce(values[c], F.col("row")[c]).alias(c) if c in values else F.col("row")[c].alias(c)
-                         for c in docs.columns))
+    others = [c for c in docs.columns if c != text_col]
+    left = remove_repeats(docs, id_col, text_col, carry=others).filter("n_removed = 0 or n_removed < n_words")
+    values = {c: F.col("row")[c] for c in others} | {text_col: F.col("kept")}
+    if size_col in others:
+        values[size_col] = F.when(F.col("n_removed") > 0, F.length("kept").cast("long")).otherwise(values[size_col])
+    return left.select(*(values[c].alias(c) for c in docs.columns))
