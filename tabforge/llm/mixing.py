@@ -2,11 +2,11 @@
 
 A naive Bayes classifier, trained on a labelled table, gives every document a
 probability for each domain.  A document's tokens then count towards each
-domain by that probability.  Every document gets a rate, at least ``least``
-copies, so that the expected tokens of the domains come as close as possible, in
-weighted least squares, to the target shares.  Of all such rates, those nearest
-to one copy are 1 plus a weighted sum of the document's probabilities, held to
-``least``; Newton's method finds the one weight for each domain.
+domain by that probability.  Every document gets a rate, the number of copies to
+use on average, so that the expected tokens of the domains come as close as
+possible, in weighted least squares, to the target shares.  Projected gradient
+descent finds the rates: each step moves all of them downhill, lifts those that
+fell below their minimum, and carries on a little further with growing momentum.
 
 Probabilities are rounded to hundredths, so a step of the search is one pass over
 a small table of token sums that Spark grouped by them.
@@ -16,20 +16,35 @@ from __future__ import annotations
 
 import math
 import warnings
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabforge.sources.tables import read_table
-from tabforge.workspace import written
+from tabforge.workspace import discard, written
 
 SLOTS = 1 << 14
-NEAR_ONE = 1e-7  # weight of the rates' distance from 1 beside the distance from the targets
 TEMPER = 0.5  # likelihoods are divided by the number of words to this power
 
 # Expected share of the tokens by domain: clean text by language, and text of poor quality.
-TARGETS = {"en": 0.46, "de": 0.14, "fr": 0.14, "es": 0.10, "poor": 0.16}
+TARGETS = {"en": 0.50, "de": 0.16, "fr": 0.16, "es": 0.12, "poor": 0.06}
+THINNED = {"poor": 0.2}  # smallest rate of documents that may be used less than once
+
+
+@dataclass
+class Rates:
+    """Fitted steps towards the target shares, one number per domain in each list.
+
+    ``present`` is what part of its target each domain held at first and ``least`` the smallest rate of
+    its documents.  Each of ``steps`` has the relative distances from the targets that were descended, and how
+    far the rates then went on in the direction they had moved.
+    """
+
+    present: list[float]
+    least: list[float]
+    steps: list[tuple[list[float], float]]
 
 
 def _slots(text: Column) -> Column:
@@ -71,81 +86,74 @@ def with_posteriors(docs: DataFrame, tables: list[list[float]], priors: list[flo
     return odds.withColumn("p", F.transform("e", lambda x: F.round(x / total, 2))).drop("z", "e")
 
 
-def _rate(p: Column, steps: list[list[float]], least: float) -> Column:
-    """The rate after all ``steps`` of the descent, each held to at least ``least``."""
-    if not steps:
-        return F.lit(1.0)
-    table = F.array(*(F.array(*map(F.lit, gradient)) for gradient in steps))
+def _inner(p: Column, weights: list[float]) -> Column:
+    """Sum of the probabilities, each times its domain's weight."""
+    return F.aggregate(F.zip_with(p, F.array(*map(F.lit, weights)), lambda a, b: a * b), F.lit(0.0), lambda t, x: t + x)
+
 
-    def step(rate: Column, gradient: Column) -> Column:
-        slope = F.aggregate(F.zip_with(p, gradient, lambda a, b: a * b), F.lit(0.0), lambda t, x: t + x)
-        return F.greatest(F.lit(float(least)), rate - slope)
+def rate(p: Column, fitted: Rates) -> Column:
+    """The rate of a document with domain probabilities ``p``, after all steps of the descent."""
+    floor = F.round(_inner(p, fitted.least) / F.greatest(_inner(p, [1.0] * len(fitted.least)), F.lit(0.01)), 6)
+    if not fitted.steps:
+        return F.greatest(F.lit(1.0), floor)
+    pace = F.greatest(_inner(p, fitted.present), F.lit(1e-12))
+    slopes = F.array(*(F.struct(F.array(*map(F.lit, slope)).alias("slope"), F.lit(push).alias("push")) for slope, push in fitted.steps))
 
-    return F.aggregate(table, F.lit(1.0), step)
+    def step(at: Column, taken: Column) -> Column:
+        downhill = F.aggregate(F.zip_with(p, taken["slope"], lambda a, b: a * b), F.lit(0.0), lambda t, x: t + x)
+        low = F.greatest(floor, at["ahead"] - downhill / pace)
+        return F.struct(low.alias("low"), F.greatest(floor, low + taken["push"] * (low - at["low"])).alias("ahead"))
 
+    return F.aggregate(slopes, F.struct(F.lit(1.0).alias("low"), F.lit(1.0).alias("ahead")), step)["ahead"]
 
-def fit_rates(members: DataFrame, shares: list[float], least: float = 0.0, most_steps: int = 200,
-              close: float = 1e-3) -> list[list[float]]:
-    """What to take off the rate 1 for each domain to reach ``shares``, from ``(p, tokens)`` rows; empty without tokens.
 
-    The total is the smallest at which no domain needs fewer tokens than it has.
-    Warns if rates of at least ``least`` leave a domain further than ``close`` of
-    the total from its target, and raises if ``most_steps`` passes find no solution.
+def fit_rates(members: DataFrame, shares: list[float], least: float | list[float] = 0.0, most_steps: int = 300,
+              close: float = 1e-3) -> Rates:
+    """Rates at which the expected tokens of the domains reach ``shares``, from ``(p, tokens)`` rows.
+
+    ``least`` is the smallest rate of a document of each domain, or of all.  The total is
+    the smallest at which no domain needs fewer tokens than it has, leaving out those whose
+    ``least`` is lower than that of others.  A document's step is divided by how much of
+    their targets its domains hold already, so rare domains grow as fast as common ones.
+    The momentum (Nesterov's) starts again whenever the distance from the targets grows.
+
+    The descent ends when every domain is within ``close`` / 10 of its target, relative to it, or when
+    a step changes them by less than that; it warns if a domain then stays further than ``close`` of the total
+    away, and raises if neither happens in ``most_steps`` steps.  Without tokens all rates are 1.
     """
-    groups = written(members.groupBy("p").agg(F.sum("tokens").cast("double").alias("tokens")).filter("tokens > 0"), "rates")
     n = len(shares)
-    pairs = [(i, j) for i in range(n) for j in range(i, n)]
-
-    def at(weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        """A convex function of the weights, with the domains' tokens as its slope, and its curvature."""
-        x = F.lit(0.0)
-        for i, w in enumerate(weights.tolist()):
-            x = x + F.get("p", i) * w
-        free = 1 + F.col("x") > least
-        value = F.when(free, F.col("x") + F.col("x") * F.col("x") / 2).otherwise(least * F.col("x") - (least - 1) ** 2 / 2)
-        rate = F.greatest(F.lit(float(least)), 1 + F.col("x"))
-        bent = F.when(free, F.col("tokens")).otherwise(0.0)
-        row = [v or 0.0 for v in groups.withColumn("x", x).agg(
-            F.sum(value * F.col("tokens")), *(F.sum(rate * F.col("tokens") * F.get("p", i)) for i in range(n)),
-            *(F.sum(bent * F.get("p", i) * F.get("p", j)) for i, j in pairs)).first()]
-        curve = np.zeros((n, n))
-        for (i, j), v in zip(pairs, row[n + 1:]):
-            curve[i, j] = curve[j, i] = v
-        return row[0], np.array(row[1:n + 1]), curve
-
-    weights = np.zeros(n)
-    now = [float(x or 0.0) for x in groups.agg(*(F.sum(F.col("tokens") * F.get("p", i)) for i in range(n))).first()]
-    whole = max((t / s for t, s in zip(now, shares)), default=0.0)
-    if not whole:
-        return []
-    wanted = np.array(shares)  # all sums below are parts of the whole
+    groups = written(members.groupBy("p").agg(F.sum("tokens").cast("double").alias("tokens")).filter("tokens > 0"), "rates")
+    least = np.broadcast_to(np.array(least, np.float64), n)
 
-    def loss(weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray, np.ndarray]:
-        value, totals, curve = at(weights)
-        pull = NEAR_ONE * wanted
-        return (value / whole - wanted @ weights + pull @ weights ** 2 / 2, totals / whole - wanted + pull * weights,
-                curve / whole + np.diag(pull), totals / whole)
+    def totals(fitted: Rates) -> np.ndarray:
+        used = groups.withColumn("used", rate(F.col("p"), fitted) * F.col("tokens"))
+        return np.array([x or 0.0 for x in used.agg(*(F.sum(F.col("used") * F.get("p", i)) for i in range(n))).first()])
 
-    value, slope, curve, totals = loss(weights)
-    size = 1.0
+    now = totals(Rates([1.0] * n, [0.0] * n, []))
+    whole = max(t / s for t, s, low in zip(now, shares, least) if low == least.max())
+    if not whole:
+        discard(groups)
+        return Rates([1.0] * n, least.tolist(), [])
+    wanted = np.array(shares) * whole
+    fitted = Rates((now / wanted).tolist(), least.tolist(), [])
+    last, pace, distance = None, 1.0, math.inf
     for _ in range(most_steps):
-        if np.abs(slope / wanted).max() <= close / 100:
-            off = np.abs(totals - wanted).max()
-            if off > close:
-                warnings.warn(f"target shares cannot be met: a domain stays {off:.1%} of all tokens away", stacklevel=2)
-            return [(-weights).round(6).tolist()]
-        step = -np.linalg.solve(curve, slope)
-        found = loss(weights + size * step)
-        if found[0] <= value + 1e-4 * size * (slope @ step) + 1e-12 * abs(value):
-            weights, size = weights + size * step, min(1.0, 4 * size)
-            value, slope, curve, totals = found
-        else:
-            size /= 4
+        off = (now - wanted) / wanted
+        if np.abs(off).max() <= close / 10 or last is not None and np.abs(off - last).max() <= close / 10:
+            if np.abs(now - wanted).max() > close * whole:
+                warnings.warn(f"target shares cannot be met: a domain stays {np.abs(now - wanted).max() / whole:.1%} of all tokens away", stacklevel=2)
+            discard(groups)
+            return fitted
+        if (off ** 2 * wanted).sum() > distance:
+            pace = 1.0
+        distance, faster = (off ** 2 * wanted).sum(), (1 + math.sqrt(1 + 4 * pace * pace)) / 2
+        fitted.steps.append((off.round(9).tolist(), (pace - 1) / faster))
+        last, pace, now = off, faster, totals(fitted)
     raise RuntimeError(f"no rates found in {most_steps} steps")
 
 
 def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float] = TARGETS, id_col: str = "doc_id",
-        text_col: str = "text", least: float = 1.0, max_training_rows: int = 20_000,
+        text_col: str = "text", least: float = 1.0, thinned: dict[str, float] = THINNED, max_training_rows: int = 20_000,
         carry: list[str] | None = None) -> DataFrame:
     """Give every document the rate at which to use it, for ``targets`` to hold in tokens.
 
@@ -157,8 +165,8 @@ def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float] = TARGET
     and ``mix_copies``: the rate rounded up or down by a hash of the id, so that
     the copies match the rates on average.
 
-    With ``least`` at 1 no document is lost and rare domains are repeated;
-    with 0 common domains may be thinned out.  Null and empty texts have no
+    With ``least`` at 1 documents are repeated but not lost, except for domains in
+    ``thinned``, which names lower rates for them; with 0 all common domains may be thinned out.  Null and empty texts have no
     tokens and get the rate of their probabilities, which are the priors.  Rows
     that repeat an id are documents of their own.  Columns of any name but the
     four added ones may be there; an empty table stays empty.
@@ -173,10 +181,10 @@ def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float] = TARGET
     tables, priors = train_domains(sample, list(targets))
     kept = F.struct(*(carry or docs.columns)).alias("row")
     scored = written(with_posteriors(docs.select(kept, F.col(id_col).alias("id"), text.alias("text")), tables, priors), "mixing")
-    rate = _rate(F.col("p"), fit_rates(scored, shares, least), least)
+    fitted = fit_rates(scored, shares, [min(least, thinned.get(d, least)) for d in targets])
     chance = F.pmod(F.xxhash64("id", F.lit("copies")), F.lit(1_000_000)) / 1_000_000
     return scored.select("row.*", F.col("tokens").alias("mix_tokens"), F.col("p").alias("mix_domains"),
-                         rate.alias("mix_rate"), F.floor(rate + chance).alias("mix_copies"))
+                         rate(F.col("p"), fitted).alias("mix_rate"), F.floor(rate(F.col("p"), fitted) + chance).alias("mix_copies"))
 
 
 def labelled_domains(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -193,6 +201,6 @@ def document_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeat_to_targets(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Documents, each as often as its rate says and at least once, in the columns of ``docs``."""
-    mixed = mix(docs, labelled_domains(docs, labels))
+    """Documents, each as often as its rate says, in the columns of ``docs``; only poor ones may be left out."""
+    mixed = mix(docs, labelled_domains(docs, labels)).filter("mix_copies > 0")
     return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("mix_copies").cast("int")))).select(*docs.columns)

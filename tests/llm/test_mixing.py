@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from tabforge.llm.mixing import TARGETS, fit_rates, labelled_domains, mix
+from tabforge.llm.mixing import TARGETS, fit_rates, labelled_domains, mix, rate
 
 
 def test_held_out_domains_and_totals(spark, medium):
@@ -18,7 +18,8 @@ def test_held_out_domains_and_totals(spark, medium):
     assert right > 0.85
     totals = np.sum([np.array(r["mix_domains"]) * r["mix_rate"] * r["mix_tokens"] for r in rows.values()], 0)
     assert totals / totals.sum() == pytest.approx(list(TARGETS.values()), abs=0.01)
-    assert all(r["mix_copies"] >= 1 and abs(r["mix_copies"] - r["mix_rate"]) < 1 for r in rows.values())
+    assert all(abs(r["mix_copies"] - r["mix_rate"]) < 1 for r in rows.values())
+    assert all(r["mix_copies"] >= 1 for r in rows.values() if r["mix_domains"][list(TARGETS).index("poor")] < 0.01)
     rates = np.array([r["mix_rate"] for r in rows.values()])
     assert abs(np.mean([r["mix_copies"] for r in rows.values()]) - rates.mean()) < 0.1
 
@@ -30,27 +31,24 @@ def test_rates_solve_the_least_squares_problem(spark, least):
     tokens = rng.integers(1, 900, 200)
     shares = np.array([0.2, 0.3, 0.5])
     members = spark.createDataFrame([(x.tolist(), int(t)) for x, t in zip(p, tokens)], "p array<double>, tokens long")
-    rate = np.ones(200)
-    for gradient in fit_rates(members, shares.tolist(), least):
-        rate = np.maximum(least, rate - p @ gradient)
+    found = members.select(rate("p", fit_rates(members, shares.tolist(), least)).alias("r")).collect()
+    rates = np.array([r["r"] for r in found])
     whole = ((p * tokens[:, None]).sum(0) / shares).max()
     best = np.ones(200)
     for _ in range(3000):
         best = np.maximum(least, best - p @ ((p * (best * tokens)[:, None]).sum(0) / whole / shares - 1))
-    totals, reached = ((p * (r * tokens)[:, None]).sum(0) / whole for r in (rate, best))
+    totals, reached = ((p * (r * tokens)[:, None]).sum(0) / whole for r in (rates, best))
     assert totals == pytest.approx(reached, abs=0.01)
     if not least:
         assert totals == pytest.approx(shares, abs=2e-3)
-    assert rate.min() >= least
+    assert rates.min() >= least
 
 
 def test_rare_domains_reach_their_targets(spark):
     tokens = [950_000, 30_000, 10_000, 500, 9_500]
     members = spark.createDataFrame([([float(i == d) for i in range(5)], n) for d, n in enumerate(tokens)], "p array<double>, tokens long")
-    rate = np.ones(5)
-    for gradient in fit_rates(members, list(TARGETS.values()), 1.0):
-        rate = np.maximum(1.0, rate - np.array(gradient))
-    totals = rate * tokens
+    rates = np.array([r["r"] for r in members.select(rate("p", fit_rates(members, list(TARGETS.values()), 1.0)).alias("r")).collect()])
+    totals = rates * tokens
     assert totals / totals.sum() == pytest.approx(list(TARGETS.values()), rel=0.01)
 
 
