@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from tabforge.functions.casts import to_double, to_long, to_uint64
 from tabforge.functions.mathfn import sigmoid
 from tabforge.functions.metrics import bce_with_logits
-from tabforge.operators.columns import require_columns
 from tabforge.operators.features import consistent_by_key, fit_levels, one_hot_long, split_label
 from tabforge.operators.profile import describe, null_counts
 from tabforge.operators.snapshots import SnapshotStore, current_snapshots
@@ -177,10 +176,6 @@ def bce_loss(spark: SparkSession, data_dir: str) -> DataFrame:
                       bce_with_logits(F.col("z"), F.col("y")).alias("loss"))
 
 
-def require_churn_columns(df: DataFrame, cols: list[str]) -> None:
-    require_columns(df, cols)
-
-
 # --- models ----------------------------------------------------------------------------
 
 SELECTION_EXCLUDED = (KEY, "CustomerId", LABEL)
@@ -319,6 +314,7 @@ def approximate_knn_classification(spark: SparkSession, data_dir: str, k: int =
 MLP_FEATURES = ["CreditScore", "Age", "Tenure", "Balance", "NumOfProducts", "HasCrCard",
                 "IsActiveMember", "EstimatedSalary"]
 MLP_EPOCHS = 8
+BATCHES_PER_PART = 64
 MLP_SEED = 31
 
 
@@ -341,7 +337,6 @@ def mlp_classifier(spark: SparkSession, data_dir: str, epochs: int = MLP_EPOCHS,
     """
     from tabforge.plans.nn import MLP, flatten
     from tabforge.plans.training import epoch_training, fresh_optimizer, predict_images
-    from tabforge.workspace import balanced
 
     current = current_training_rows(spark, data_dir)
     ok = F.lit(True)
@@ -356,7 +351,7 @@ def mlp_classifier(spark: SparkSession, data_dir: str, epochs: int = MLP_EPOCHS,
     rows = _standardised(train, MLP_FEATURES, stats).select(
         "x", F.col(LABEL).cast("int").alias("y"), F.lit(0).alias("role"),
         F.pmod(F.xxhash64(F.col(KEY), F.lit(seed)), F.lit(n_batches)).alias("batch"))
-    rows = balanced(rows).cache()
+    rows = rows.repartition(max(1, n_batches // BATCHES_PER_PART), "batch").cache()  # whole batches in each task
     net = MLP(len(MLP_FEATURES), (512, 256), 2)
     state = fresh_optimizer(net, flatten(net.init(seed), net.names).astype(np.float32), 0)
     state, _ = epoch_training(rows, state, epochs, seed)

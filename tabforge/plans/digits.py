@@ -6,7 +6,7 @@ import logging
 
 import numpy as np
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabforge.functions.mathfn import argmax, log_softmax
@@ -16,7 +16,8 @@ from tabforge.operators.features import (image_rows, pack_columns_arrow, pixel_c
                                          pixels_valid, scale_pixels)
 from tabforge.sources.ids import assign_file_order_ids
 from tabforge.sources.tables import read_table
-from tabforge.workspace import run_folder
+from tabforge.sources.weights import last_complete
+from tabforge.workspace import run_folder, written
 
 log = logging.getLogger(__name__)
 
@@ -126,27 +127,24 @@ def image_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- the convolutional classifier ------------------------------------------------------
 
 BATCH = 64
+BATCHES_PER_PART = 8
 EPOCHS = 3
 SEED = 2024
 
 
-def training_rows(spark: SparkSession, data_dir: str, size: int = BATCH) -> DataFrame:
-    """Usable training images in file order, cut into full batches of ``size``.
+def usable_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid training images, exact copies once; the others are written to a table with their reason."""
+    classified = written(classify_images(read_table(spark, data_dir, "digit_train")), "digit_images")
+    bad = written(classified.filter("reason <> 'ok'"), "digit_quarantine")
+    log.info("%d digit images quarantined in %s", bad.count(), bad.inputFiles()[:1])
+    return classified.filter("reason = 'ok'").drop("reason")
 
-    Invalid and duplicate images are quarantined first; the incomplete last
-    batch is dropped.
-    """
+
+def training_rows(usable: DataFrame, size: int = BATCH) -> DataFrame:
+    """Images in file order, cut into full batches of ``size``; the incomplete last batch is dropped."""
     from tabforge.sources.ids import ordinals_by_key
 
-    classified = classify_images(read_table(spark, data_dir, "digit_train"))
-    usable = classified.filter(F.col("reason") == "ok")
-    files = usable.select("_file").distinct().orderBy("_file").collect()
-    rank = F.lit(0)
-    for i, r in enumerate(files):
-        rank = F.when(F.col("_file") == r["_file"], F.lit(i)).otherwise(rank)
-    keyed = usable.withColumn("_pos", F.struct(rank.alias("f"), F.col("_row").alias("r")))
-    keyed = keyed.withColumn("_pos", F.col("_pos.f") * F.lit(1 << 40) + F.col("_pos.r"))
-    ordered = ordinals_by_key(keyed, "_pos").cache()
+    ordered = ordinals_by_key(usable.withColumn("_pos", F.struct("_file", "_row")), "_pos")
     full = ordered.count() // size
     return ordered.select(
         scale_pixels(F.col("pixels")).alias("x"), F.col("label").cast("int").alias("y"),
@@ -155,7 +153,10 @@ def training_rows(spark: SparkSession, data_dir: str, size: int = BATCH) -> Data
 
 
 def template_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test images with their template label, for the per-epoch accuracy."""
+    """Test images with their template label, for the per-epoch accuracy.
+
+    Their ``batch`` is negative and only spreads them over the tasks.
+    """
     from tabforge.sources.tables import task_template
 
     test = packed(read_table(spark, data_dir, "digit_test"), ["ImageId"])
@@ -164,18 +165,18 @@ def template_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     nan_pixels = F.transform(scale_pixels(F.col("pixels")),
                              lambda v: F.coalesce(v, F.lit(float("nan")).cast("float")))
     return test.join(labels, "ImageId").select(
-        nan_pixels.alias("x"), "y", F.lit(1).alias("role"), F.lit(-1).cast("long").alias("batch"))
+        nan_pixels.alias("x"), "y", F.lit(1).alias("role"), (-1 - F.pmod(F.xxhash64("ImageId"), F.lit(4096))).alias("batch"))
 
 
-def _train_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = training_rows(spark, data_dir).unionByName(template_rows(spark, data_dir))
-    n_batches = max(1, rows.filter("role = 0").select("batch").distinct().count())
-    parts = max(1, min(n_batches // 8 or 1, 4 * spark.sparkContext.defaultParallelism))
-    return rows.repartition(parts, "batch").cache()
+def _train_frame(train: DataFrame, evaluated: DataFrame | None = None) -> DataFrame:
+    """Rows dealt by batch; how many batches a partition trains on never depends on the cluster."""
+    batches = (train.agg(F.max("batch")).first()[0] or 0) + 1
+    rows = train if evaluated is None else train.unionByName(evaluated)
+    return rows.repartition(max(1, batches // BATCHES_PER_PART), "batch").cache()
 
 
 def _history_frame(spark: SparkSession, history: list[dict]) -> DataFrame:
-    rows = [(h["epoch"], float(h["train_loss"]),
+    rows = [(h["epoch"], None if h["train_loss"] is None else float(h["train_loss"]),
              None if h.get("test_accuracy") is None else float(h["test_accuracy"]))
             for h in history]
     return spark.createDataFrame(rows, "epoch int, train_loss double, test_accuracy double")
@@ -204,13 +205,18 @@ def load_state(spark: SparkSession, path: str, net) -> "object":
 
 
 def train_cnn(spark: SparkSession, data_dir: str, epochs: int = EPOCHS, seed: int = SEED,
-              save_to: str | None = None, start=None, net=None):
-    """Train the digit network; returns the final state and per-epoch records."""
+              save_to: str | None = None, start=None, net=None, usable: DataFrame | None = None):
+    """Train the digit network; returns the final state and per-epoch records.
+
+    It learns from all valid training images and is evaluated on the template, or
+    learns from the ``usable`` images alone.
+    """
     from tabforge.plans.nn import ConvNet, flatten
     from tabforge.plans.training import epoch_training, fresh_optimizer
 
     net = net or ConvNet()
-    rows = _train_frame(spark, data_dir)
+    rows = (_train_frame(training_rows(usable)) if usable is not None else
+            _train_frame(training_rows(usable_images(spark, data_dir)), template_rows(spark, data_dir)))
     state = start or fresh_optimizer(net, flatten(net.init(seed), net.names), 0)
     saver = _saver(spark, save_to) if save_to else None
     state, history = epoch_training(rows, state, epochs, seed, on_epoch=saver)
@@ -226,23 +232,48 @@ def cnn_training(spark: SparkSession, data_dir: str, epochs: int = EPOCHS) -> Da
     return _history_frame(spark, history)
 
 
-def cnn_resume(spark: SparkSession, data_dir: str, first: int = 1, more: int = 2) -> DataFrame:
-    """Train ``first`` epochs, stop, then resume from the saved weights for ``more`` epochs.
+def continue_training(spark: SparkSession, data_dir: str, folder: str, epochs: int) -> DataFrame:
+    """Train ``epochs`` further epochs from the last weights that any earlier run saved completely in ``folder``.
 
-    The resumed run starts from the weights table of the last saved epoch
-    with a fresh optimizer state and continues the epoch numbers.
+    Starts from fresh weights if there are none.  The optimizer state starts afresh and epoch
+    numbers go on, so a run that was stopped midway neither repeats nor skips a finished epoch.
     """
     from tabforge.plans.nn import ConvNet
 
-    folder = run_folder(spark, "digit_cnn_resume")
-    state, _ = train_cnn(spark, data_dir, first, save_to=folder)
-    if state.epoch == 0:  # no full batch to train on: resume from the starting weights
-        _saver(spark, folder)(state)
-    start = load_state(spark, f"{folder}/epoch_{state.epoch:05d}", ConvNet())
-    _, history = train_cnn(spark, data_dir, more, save_to=folder, start=start)
+    saved = last_complete(spark, folder)
+    start = load_state(spark, saved, ConvNet()) if saved else None
+    _, history = train_cnn(spark, data_dir, epochs, save_to=folder, start=start)
     return _history_frame(spark, history)
 
 
+def cnn_resume(spark: SparkSession, data_dir: str, first: int = 1, more: int = 2) -> DataFrame:
+    """Train ``first`` epochs and stop, then continue for ``more`` epochs from what was saved."""
+    folder = run_folder(spark, "digit_cnn_resume")
+    continue_training(spark, data_dir, folder, first)
+    return continue_training(spark, data_dir, folder, more)
+
+
+def confusion_matrix(spark: SparkSession, data_dir: str, epochs: int = EPOCHS) -> DataFrame:
+    """How often the network takes each digit for each other one, on labelled images it did not learn from.
+
+    Images whose pixel values add up to a multiple of 5 are held out, so copies of an image, whatever
+    their labels, are all on one side.  Every pair of digits has its row.
+    """
+    from tabforge.plans.nn import ConvNet
+    from tabforge.plans.training import predict_images
+
+    total = F.aggregate("pixels", F.lit(0).cast("long"), lambda t, x: t + x)
+    images = usable_images(spark, data_dir).withColumn("held_out", total % 5 == 0)
+    state, _ = train_cnn(spark, data_dir, epochs, usable=images.filter("not held_out"))
+    held = images.filter("held_out").select(F.struct("_file", "_row", "label").alias("image"), scale_pixels(F.col("pixels")).alias("x"),
+                                            F.lit(True).alias("valid"))
+    counts = (predict_images(held, ConvNet(), state.vec, "image")
+              .groupBy(F.col("image.label").cast("int").alias("label"), F.col("label").alias("predicted")).agg(F.count(F.lit(1)).alias("images")))
+    pairs = spark.range(100).select(F.floor(F.col("id") / 10).cast("int").alias("label"), (F.col("id") % 10).cast("int").alias("predicted"))
+    both = pairs.join(written(counts, "digit_confusion"), ["label", "predicted"], "left").fillna(0, ["images"])
+    return both.withColumn("label_images", F.sum("images").over(Window.partitionBy("label")))
+
+
 def digit_submission(spark: SparkSession, data_dir: str, weights: str | None = None,
                      epochs: int = EPOCHS) -> DataFrame:
     """Predicted digit per test image (null for unscorable images), written as a submission."""

@@ -55,3 +55,10 @@ def load_weights(spark: SparkSession, path: str) -> dict[str, np.ndarray]:
         flat = np.concatenate([np.asarray(v, dtype=np.float64) for _, v in sorted(chunks)])
         out[name] = flat.reshape(shapes[name]) if shapes[name] else flat.reshape(())
     return out
+
+
+def last_complete(spark: SparkSession, folder: str) -> str | None:
+    """The last of the weight tables in ``folder``, by name, that was written to its end; null if there is none."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return max((f.getPath().getParent().toString() for f in found or []), default=None)

@@ -8,7 +8,9 @@ so it is read from the session and never invented here.
 
 from __future__ import annotations
 
+import pickle
 import uuid
+from typing import Any
 from weakref import WeakKeyDictionary
 
 from pyspark import cloudpickle
@@ -56,6 +58,21 @@ def ship_package(spark: SparkSession) -> None:
     cloudpickle.register_pickle_by_value(tabforge)
 
 
+def send(spark: SparkSession, value: Any):
+    """Broadcast ``value`` to tasks, which get it back with :func:`received`.
+
+    Objects of this package travel by value, like the task functions, so that executors
+    need not have the package.
+    """
+    ship_package(spark)
+    return spark.sparkContext.broadcast(cloudpickle.dumps(value))
+
+
+def received(sent) -> Any:
+    """The value behind a broadcast made by :func:`send`."""
+    return pickle.loads(sent.value)
+
+
 def written(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared folder and return it reread.
 
