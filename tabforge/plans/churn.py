@@ -8,6 +8,8 @@ from the current version of every snapshot id (see
 from __future__ import annotations
 
 import logging
+from functools import reduce
+from operator import and_
 
 import numpy as np
 
@@ -21,7 +23,7 @@ from tabforge.operators.features import consistent_by_key, fit_levels, one_hot_l
 from tabforge.operators.profile import describe, null_counts
 from tabforge.operators.snapshots import SnapshotStore, current_snapshots
 from tabforge.sources.tables import read_table, task_template
-from tabforge.workspace import run_folder
+from tabforge.workspace import run_folder, written
 
 log = logging.getLogger(__name__)
 
@@ -201,12 +203,20 @@ def truncated(df: DataFrame, features: list[str]) -> list:
     return [to_long(F.col(c), types[c]).cast("double") for c in features]
 
 
-def prepared_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current snapshots with the label and the int64-selected features, written for reuse."""
+def prepared_training_set(spark: SparkSession, data_dir: str, feats: list[str] | None = None) -> DataFrame:
+    """Current snapshots with the label and the features ``feats``, written for reuse by several models.
+
+    By default these are the numeric columns whose int64-truncated values correlate with the
+    label over all delivered rows.
+    """
+    from tabforge.operators.columns import numeric_columns
+    from tabforge.operators.correlation import select_features
     from tabforge.operators.features import assemble
 
     current = current_training_rows(spark, data_dir)
-    feats = selected_churn_features(current)
+    if feats is None:
+        delivered = train_table(spark, data_dir)
+        feats = select_features(delivered, LABEL, [c for c in numeric_columns(delivered) if c not in (KEY, LABEL)], "int64", 0.2)
     log.info("churn features selected: %s", feats)
     staged = current.select(KEY, LABEL, *[x.alias(c) for x, c in zip(truncated(current, feats), feats)])
     out = staged.select(KEY, F.col(LABEL).alias("label"), assemble(feats).alias("features"))
@@ -226,7 +236,7 @@ def fit_churn_model(spark: SparkSession, data_dir: str):
     """Logistic model on the prepared training set; returns the model and its features."""
     from tabforge.plans.linear import fit_logistic
 
-    training = prepared_training_set(spark, data_dir)
+    training = prepared_training_set(spark, data_dir, selected_churn_features(current_training_rows(spark, data_dir)))
     feats = _feature_names(spark, training)
     rows = training.filter(F.col("features").isNotNull()).select(
         "label", *[F.col("features")[i].alias(f) for i, f in enumerate(feats)])
@@ -318,53 +328,80 @@ BATCHES_PER_PART = 64
 MLP_SEED = 31
 
 
-def _standardised(df: DataFrame, feats: list[str], stats) -> DataFrame:
-    from tabforge.operators.features import assemble
-
-    vec = assemble(feats)
-    scaled = F.transform(vec, lambda v, i: (v - F.element_at(F.array(*[F.lit(m) for m, _ in stats]), i + 1))
-                         / F.element_at(F.array(*[F.lit(s) for _, s in stats]), i + 1))
-    return df.withColumn("x", scaled)
+def _standardised(vector, stats):
+    """An array column less the means in ``stats``, divided by the deviations there."""
+    means, scales = (F.array(*[F.lit(x) for x in column]) for column in zip(*stats))
+    return F.transform(vector, lambda v, i: (v - F.get(means, i)) / F.get(scales, i))
 
 
-def mlp_classifier(spark: SparkSession, data_dir: str, epochs: int = MLP_EPOCHS,
-                   seed: int = MLP_SEED, batch: int = 64) -> DataFrame:
-    """Two-hidden-layer ReLU network (512, 256) for churn; class per distinct test id.
+def fit_network(train: DataFrame, width: int, epochs: int = MLP_EPOCHS, seed: int = MLP_SEED, batch: int = 64):
+    """Two-hidden-layer ReLU network (512, 256) for rows ``(key, x, label)``: network, weights and input statistics.
 
     Inputs are standardised by the training statistics.  Training runs
-    ``epochs`` epochs of AdamW over batches of 64 current snapshots, each
+    ``epochs`` epochs of AdamW over batches of about 64 rows, each
     partition on its own batches with weights averaged after every epoch.
     """
     from tabforge.plans.nn import MLP, flatten
-    from tabforge.plans.training import epoch_training, fresh_optimizer, predict_images
+    from tabforge.plans.training import epoch_training, fresh_optimizer
 
-    current = current_training_rows(spark, data_dir)
-    ok = F.lit(True)
-    for c in MLP_FEATURES:
-        ok = ok & F.col(c).isNotNull()
-    train = current.filter(ok & F.col(LABEL).isNotNull())
-    agg = train.agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(MLP_FEATURES)],
-                    *[F.stddev_pop(c).alias(f"s{i}") for i, c in enumerate(MLP_FEATURES)],
+    agg = train.agg(*[F.avg(F.col("x")[i]).alias(f"m{i}") for i in range(width)],
+                    *[F.stddev_pop(F.col("x")[i]).alias(f"s{i}") for i in range(width)],
                     F.count(F.lit(1)).alias("n")).first()
-    stats = [(agg[f"m{i}"], agg[f"s{i}"] or 1.0) for i in range(len(MLP_FEATURES))]
+    stats = [(agg[f"m{i}"] or 0.0, agg[f"s{i}"] or 1.0) for i in range(width)]
     n_batches = max(1, agg["n"] // batch)
-    rows = _standardised(train, MLP_FEATURES, stats).select(
-        "x", F.col(LABEL).cast("int").alias("y"), F.lit(0).alias("role"),
-        F.pmod(F.xxhash64(F.col(KEY), F.lit(seed)), F.lit(n_batches)).alias("batch"))
+    rows = train.select(
+        _standardised(F.col("x"), stats).alias("x"), F.col("label").cast("int").alias("y"), F.lit(0).alias("role"),
+        F.pmod(F.xxhash64("key", F.lit(seed)), F.lit(n_batches)).alias("batch"))
     rows = rows.repartition(max(1, n_batches // BATCHES_PER_PART), "batch").cache()  # whole batches in each task
-    net = MLP(len(MLP_FEATURES), (512, 256), 2)
+    net = MLP(width, (512, 256), 2)
     state = fresh_optimizer(net, flatten(net.init(seed), net.names).astype(np.float32), 0)
     state, _ = epoch_training(rows, state, epochs, seed)
     rows.unpersist()
-    test = read_table(spark, data_dir, "churn_test").dropDuplicates([KEY])
-    tok = F.lit(True)
-    for c in MLP_FEATURES:
-        tok = tok & F.col(c).isNotNull()
-    frame = _standardised(test, MLP_FEATURES, stats).select(
-        KEY, F.coalesce(F.col("x"), F.array_repeat(F.lit(0.0), len(MLP_FEATURES))).alias("x"),
-        tok.alias("valid"))
-    scored = predict_images(frame, net, state.vec, KEY)
-    return scored.select(KEY, F.col("label").alias("prediction"))
+    return net, state.vec, stats
+
+
+def _complete(features: list[str]):
+    """The features as one array of doubles, null where any is missing."""
+    from tabforge.operators.features import assemble
+
+    return F.when(reduce(and_, [F.col(c).isNotNull() for c in features]), assemble(features))
+
+
+def mlp_classifier(spark: SparkSession, data_dir: str, epochs: int = MLP_EPOCHS, seed: int = MLP_SEED) -> DataFrame:
+    """Churn class per distinct test id from a two-hidden-layer network; null where a feature is missing."""
+    from tabforge.plans.training import predict_images
+
+    train = current_training_rows(spark, data_dir).select(
+        F.col(KEY).alias("key"), _complete(MLP_FEATURES).alias("x"), F.col(LABEL).alias("label")).filter("x is not null and label is not null")
+    net, weights, stats = fit_network(train, len(MLP_FEATURES), epochs, seed)
+    test = read_table(spark, data_dir, "churn_test").dropDuplicates([KEY]).select(KEY, _complete(MLP_FEATURES).alias("x"))
+    frame = test.select(KEY, F.coalesce(_standardised(F.col("x"), stats), F.array_repeat(F.lit(0.0), len(MLP_FEATURES))).alias("x"),
+                        F.col("x").isNotNull().alias("valid"))
+    return predict_images(frame, net, weights, KEY).select(KEY, F.col("label").alias("prediction"))
+
+
+def prepared_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn probabilities of three models side by side, for every row of the prepared training set.
+
+    Rows whose id is divisible by 5 are held out; all models learn from the others.  One pass over
+    the set applies all of them, and the scores are written as a table.
+    """
+    from tabforge.plans.forest import fit_forest, forest_probability
+    from tabforge.plans.linear import fit_logistic
+    from tabforge.plans.training import class_probability
+
+    prepared = prepared_training_set(spark, data_dir)
+    feats = _feature_names(spark, prepared)
+    x = F.col("features")
+    values = [x[i] for i in range(len(feats))]
+    train = prepared.filter((F.col(KEY) % 5 != 0) & x.isNotNull())
+    logistic = fit_logistic(train.select("label", *[v.alias(f) for v, f in zip(values, feats)]), feats, "label")
+    forest = fit_forest(train, feats, "label", values=values)
+    net, weights, stats = fit_network(train.select(F.col(KEY).alias("key"), x.alias("x"), "label"), len(feats))
+    scored = forest_probability(forest, prepared, x, "forest").select(
+        KEY, "label", (F.col(KEY) % 5 == 0).alias("held_out"), logistic.score(values).alias("logistic"), "forest",
+        class_probability(spark, net, weights, _standardised(x, stats)).alias("perceptron"))
+    return written(scored, "churn_model_scores")
 
 
 # --- streaming -----------------------------------------------------------------------------
