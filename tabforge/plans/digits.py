@@ -8,13 +8,15 @@ import numpy as np
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tabforge.functions.mathfn import argmax, log_softmax
 from tabforge.functions.metrics import nll
 from tabforge.operators.columns import require_columns
 from tabforge.operators.features import (image_rows, pack_columns_arrow, pixel_columns,
                                          pixels_valid, scale_pixels)
-from tabforge.sources.ids import assign_file_order_ids
+from tabforge.sources.csv import read_csv
+from tabforge.sources.ids import assign_file_order_ids, number_text_rows
 from tabforge.sources.tables import read_table
 from tabforge.sources.weights import last_complete
 from tabforge.workspace import run_folder, written
@@ -115,6 +117,12 @@ def classify_images(df: DataFrame) -> DataFrame:
     )
 
 
+def numbered_images(spark: SparkSession, path: str) -> DataFrame:
+    """Test images from CSV files without a key, numbered from 1 in file order: ``ImageId`` and ``pixels``."""
+    schema = StructType([StructField(c, LongType()) for c in PIXELS])
+    return packed(number_text_rows(read_csv(spark, path, schema), "ImageId"), ["ImageId"])
+
+
 def image_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per reason; quarantined images are written with their reason."""
     classified = classify_images(read_table(spark, data_dir, "digit_train")).cache()

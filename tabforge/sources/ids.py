@@ -3,7 +3,7 @@
 Spark packs file splits into partitions by size, so neither partition order
 nor ``monotonically_increasing_id`` follows file order.  Instead each row
 keeps its file path and its row index inside that file (hidden Parquet
-metadata).  The id of a row is ``start`` plus the number of rows in files
+metadata), or the split it comes from in a text file.  The id of a row is ``start`` plus the number of rows in files
 that sort before its own, plus its row index.  Only the per-file counts
 (one row per file) are aggregated; no global sort or single-partition
 window is used.
@@ -44,6 +44,25 @@ def assign_file_order_ids(df: DataFrame, id_col: str = "id", start: int = 0) ->
     )
 
 
+def number_text_rows(df: DataFrame, id_col: str = "id", start: int = 1) -> DataFrame:
+    """Attach consecutive ids to rows of text files such as CSV, in the order of the file names and from top to bottom.
+
+    Text files have no row index.  Spark reads each split of a file from top to bottom in one
+    task, though, so a row's place follows from its split's position in the file and from its own place
+    in the split.  The rows are written before they are counted, so that both come from one
+    read.  How files are split never changes an id.  ``df`` must be a direct scan of the files.
+    """
+    read = written(df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
+                             F.monotonically_increasing_id().alias("_at")), "numbered")
+    blocks = read.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_at").alias("_first"))
+    # One row per split: a window over it is tiny.
+    before = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select("_file", "_block", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return (read.join(offsets, ["_file", "_block"])
+            .withColumn(id_col, start + F.col("_offset") + F.col("_at") - F.col("_first"))
+            .drop("_file", "_block", "_at", "_first", "_offset"))
+
+
 def ordinals_by_key(df: DataFrame, key: str, ordinal_col: str = "_ordinal",
                     buckets: int | None = None) -> DataFrame:
     """0-based position of each row in ``key`` order, without a global window.
