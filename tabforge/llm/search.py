@@ -52,7 +52,7 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]][:len(hashes)])
         ids = batch["id"].to_numpy(zero_copy_only=False).astype(np.int64)
         parts = [ids, lengths.astype(np.int64), hashes[first], np.diff(np.r_[first, len(hashes)]).astype(np.int32),
-                 docs.astype(np.int32), np.minimum(counts, 65535).astype(np.uint16)]
+                 docs.astype(np.int32), counts.astype(np.uint32)]
         yield pa.RecordBatch.from_arrays(
             [pa.array([len(ids)]), pa.array([int(lengths.sum())]), *(pa.array([x.tobytes()], pa.binary()) for x in parts)],
             ["n", "words", "ids", "lengths", "terms", "sizes", "docs", "counts"])
@@ -74,7 +74,7 @@ class Shard:
         sizes = np.frombuffer(row["sizes"], np.int32)
         self.starts = np.r_[0, np.cumsum(sizes, dtype=np.int64)]
         self.docs = np.frombuffer(row["docs"], np.int32)
-        counts = np.frombuffer(row["counts"], np.uint16).astype(np.float64)
+        counts = np.frombuffer(row["counts"], np.uint32).astype(np.float64)
         norm = K1 * (1 - B + B * np.frombuffer(row["lengths"], np.int64) / mean_length)
         self.gains = counts * (K1 + 1) / (counts + norm[self.docs])
         blocks = self.docs // BLOCK
