@@ -8,6 +8,7 @@ from the current version of every snapshot id (see
 from __future__ import annotations
 
 import logging
+import uuid
 from functools import reduce
 from operator import and_
 
@@ -91,9 +92,9 @@ def describe_approximate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- the feed -----------------------------------------------------------------------
 
-def current_snapshots_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the training feed into a persistent current-snapshot table and return it."""
-    store = SnapshotStore(spark, run_folder(spark, "churn_current"), KEY, ARRIVAL_ORDER)
+def current_snapshots_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Merge the training feed into the current-snapshot table kept in ``folder`` (by default a new one) and return it."""
+    store = SnapshotStore(spark, folder or run_folder(spark, "churn_current"), KEY, ARRIVAL_ORDER)
     store.merge(train_table(spark, data_dir))
     return store.current()
 
@@ -406,22 +407,37 @@ def prepared_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- streaming -----------------------------------------------------------------------------
 
-def stream_current_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training feed read as a stream and merged, restartably, into the current table."""
+def stream_current_snapshots(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The training feed read as a stream and merged into the current table.
+
+    Table and progress are kept in ``folder`` (by default a new one): a run on the same folder goes on where the last one stopped.
+    """
     from tabforge.streaming.feed import run_current_snapshots
 
-    folder = run_folder(spark, "churn_stream_current")
+    folder = folder or run_folder(spark, "churn_stream_current")
     store = run_current_snapshots(spark, f"{data_dir.rstrip('/')}/churn_train.parquet",
                                   f"{folder}/table", f"{folder}/checkpoint", KEY, ARRIVAL_ORDER)
     return store.current()
 
 
-def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test rows scored as they arrive by a model fitted once; one probability per id."""
+def stream_scoring(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Test rows scored as they arrive by a model fitted once; one probability per id.
+
+    Model, scores and progress are kept in ``folder`` (by default a new one): a run on the same
+    folder takes the same model and goes on where the last one stopped.
+    """
+    from tabforge.plans.linear import LinearModel
+    from tabforge.sources.weights import last_complete
     from tabforge.streaming.feed import run_scoring
 
-    model, _ = fit_churn_model(spark, data_dir)
-    folder = run_folder(spark, "churn_stream_scores")
+    folder = folder or run_folder(spark, "churn_stream_scores")
+    saved = last_complete(spark, f"{folder}/models")
+    if saved is None:
+        attempt = f"{folder}/attempts/{uuid.uuid4().hex}"
+        fit_churn_model(spark, data_dir)[0].save(spark, attempt)
+        spark.createDataFrame([(attempt,)], "path string").write.parquet(f"{folder}/models/first")  # the model counts from here on
+        saved = f"{folder}/models/first"
+    model = LinearModel.load(spark, spark.read.parquet(saved).first()["path"])
 
     def score(batch: DataFrame) -> DataFrame:
         return score_rows(model, batch).select(KEY, F.col("p").alias(LABEL))

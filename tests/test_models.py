@@ -151,7 +151,7 @@ def test_knn_exact_equals_brute_force_on_random_points(spark):
     test = spark.createDataFrame([(int(i), *map(float, pts[i])) for i in range(300, 400)],
                                  "id long, a double, b double, c double")
     got = {r.id: r.prediction for r in
-           knn_classify(train, test, "id", "id", ["a", "b", "c"], "y", k=3, per_cell=2).collect()}
+           knn_classify(train, test, "id", "id", ["a", "b", "c"], "y", k=3, per_leaf=2).collect()}
     for q in range(300, 400):
         d = ((pts[:300] - pts[q]) ** 2).sum(axis=1)
         order = sorted(range(300), key=lambda i: (d[i], i))[:3]
