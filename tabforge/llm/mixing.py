@@ -14,6 +14,7 @@ a small table of token sums that Spark grouped by them.
 
 from __future__ import annotations
 
+import json
 import math
 import warnings
 from dataclasses import dataclass
@@ -97,7 +98,8 @@ def rate(p: Column, fitted: Rates) -> Column:
     if not fitted.steps:
         return F.greatest(F.lit(1.0), floor)
     pace = F.greatest(_inner(p, fitted.present), F.lit(1e-12))
-    slopes = F.array(*(F.struct(F.array(*map(F.lit, slope)).alias("slope"), F.lit(push).alias("push")) for slope, push in fitted.steps))
+    steps = json.dumps([{"slope": slope, "push": push} for slope, push in fitted.steps])  # one literal, however many steps
+    slopes = F.from_json(F.lit(steps), "array<struct<slope: array<double>, push: double>>")
 
     def step(at: Column, taken: Column) -> Column:
         downhill = F.aggregate(F.zip_with(p, taken["slope"], lambda a, b: a * b), F.lit(0.0), lambda t, x: t + x)
