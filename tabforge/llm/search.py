@@ -1,23 +1,31 @@
-"""Exact top-k BM25 search: an inverted index in shards with block-max pruning.
+"""Exact top-k BM25 search: an inverted index in shards, searched by block-max WAND.
 
 Every batch of documents becomes a shard: its terms, and for each term the
 documents that hold it, with their counts.  Weights use the document count,
 document frequencies and mean length of the whole collection, so scores of
 different shards compare and their best hits merge into exact results.
 
-A shard's documents are cut into blocks, and each posting list knows its largest
-contribution to every block.  For a query, terms that most documents hold are
-added up for all documents at once; the block maxima of the others then tell
-which documents can still enter the ``k`` best, and only the blocks of those are
-scored.  Queries come in blocks of bounded size, each broadcast to all shards.
+Each query has a threshold: the score of its ``k``-th best document so far, which
+rises from shard to shard.  Frequent terms whose largest contributions together
+stay below it cannot bring a document in by themselves, so their posting lists
+are not walked.  The documents of the other lists get their score from these,
+plus a bound for the frequent terms: the sum of each list's largest contribution
+within the document's block.  Where that reaches the threshold, the document is a
+pivot and is scored in full; all others are passed over.
+
+Queries lie in a table of their own.  A task holds a few shards at a time and
+reads the queries past them, so neither side has to fit into one place.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -27,11 +35,15 @@ from tabforge.sources.tables import read_table
 from tabforge.workspace import ship_package, written
 
 K1, B = 1.2, 0.75
-BLOCK = 32
-COMMON = 16  # a term is common in a shard if one document in so many holds it
+BLOCK = 8
+COMMON = 8  # a term is frequent in a shard if one document in so many holds it
 SHARD_BYTES = 10_000_000
-QUERY_TERMS = 2_000_000  # terms of the queries that are broadcast together
+SHARDS = 8  # held by a task at a time
+QUERIES = 1024  # read at a time
+CELLS = 100_000  # scores computed at a time
+POSTINGS = 1_000_000  # read for them, or one query's
 DECIMALS = 6
+SLACK = 2e-6  # covers rounding
 
 
 def term_counts(column) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -71,75 +83,92 @@ class Shard:
     def __init__(self, row: dict, mean_length: float):
         self.ids = np.frombuffer(row["ids"], np.int64)
         self.terms = np.frombuffer(row["terms"], np.uint64)
-        sizes = np.frombuffer(row["sizes"], np.int32)
-        self.starts = np.r_[0, np.cumsum(sizes, dtype=np.int64)]
+        self.sizes = np.frombuffer(row["sizes"], np.int32).astype(np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
         self.docs = np.frombuffer(row["docs"], np.int32)
-        counts = np.frombuffer(row["counts"], np.uint32).astype(np.float64)
+        counts = np.frombuffer(row["counts"], np.uint32)
         norm = K1 * (1 - B + B * np.frombuffer(row["lengths"], np.int64) / mean_length)
         self.gains = counts * (K1 + 1) / (counts + norm[self.docs])
-        blocks = self.docs // BLOCK
-        new = np.r_[True, blocks[1:] != blocks[:-1]][:len(blocks)]
-        new[self.starts[:-1]] = True
-        self.block_at = np.r_[np.flatnonzero(new), len(blocks)]  # postings where a block of a list begins
-        self.blocks = blocks[self.block_at[:-1]]
-        self.maxima = np.maximum.reduceat(self.gains, self.block_at[:-1]) if len(blocks) else self.gains
-        self.block_starts = np.searchsorted(self.block_at, self.starts)
-        self.common = np.flatnonzero(sizes * COMMON >= len(self.ids))
-        self.dense = np.zeros((len(self.common), len(self.ids)))
-        for row_, term in zip(self.dense, self.common):
-            part = slice(self.starts[term], self.starts[term + 1])
-            row_[self.docs[part]] = self.gains[part]
-
-    def best(self, terms: np.ndarray, weights: np.ndarray, offsets: np.ndarray, k: int, at_once: int = 64,
-             ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """The ``k`` best documents, and those tied with the last, for each query."""
-        place = np.minimum(np.searchsorted(self.terms, terms), max(len(self.terms) - 1, 0))
-        here = self.terms[place] == terms if len(self.terms) else np.zeros(len(terms), np.bool_)
-        column = np.full(len(self.terms), -1)
-        column[self.common] = np.arange(len(self.common))
-        for low in range(0, len(offsets) - 1, at_once):
-            high = min(low + at_once, len(offsets) - 1)
-            wanted = np.zeros((high - low, len(self.common)))
-            for q in range(low, high):
-                part = slice(offsets[q], offsets[q + 1])
-                at = column[place[part][here[part]]]
-                wanted[q - low, at[at >= 0]] = weights[part][here[part]][at >= 0]
-            for q, scores in zip(range(low, high), wanted @ self.dense):
-                part = slice(offsets[q], offsets[q + 1])
-                lists, rates = place[part][here[part]], weights[part][here[part]]
-                rare = column[lists] < 0
-                found = self._finish(scores, lists[rare], rates[rare], k)
-                yield q, self.ids[found], scores[found]
-
-    def _finish(self, scores: np.ndarray, lists: np.ndarray, rates: np.ndarray, k: int) -> np.ndarray:
-        """Add the other terms to ``scores`` where that can matter; returns the best documents."""
-        spans = self.block_starts[lists + 1] - self.block_starts[lists]
-        rows = _ranges(self.block_starts[lists], spans)
-        rates = np.repeat(rates, spans)
-        blocks = self.blocks[rows]
-        most = np.bincount(blocks, self.maxima[rows] * rates, -(-len(scores) // BLOCK))
-        bound = scores + np.repeat(most, BLOCK)[:len(scores)]
-        k = min(k, len(scores))
-        # What the documents of highest bound have without the rest is a floor for the k-th score.
-        floor = np.partition(scores, len(scores) - k)[len(scores) - k]
-        for last in (False, True):
-            live = np.zeros(len(most), np.bool_)
-            if last:
-                live[np.flatnonzero(bound >= floor - 1e-6) // BLOCK] = True
-                live &= ~done
-            else:
-                live[np.argpartition(bound, len(bound) - k)[len(bound) - k:] // BLOCK] = True
-                done = live
-            kept = live[blocks]
-            sizes = self.block_at[rows[kept] + 1] - self.block_at[rows[kept]]
-            postings = _ranges(self.block_at[rows[kept]], sizes)
-            scores += np.bincount(self.docs[postings], self.gains[postings] * np.repeat(rates[kept], sizes), len(scores))
-            floor = max(floor, np.partition(scores, len(scores) - k)[len(scores) - k])
-        np.round(scores, DECIMALS, out=scores)
-        floor = np.partition(scores, len(scores) - k)[len(scores) - k]
-        better, tied = np.flatnonzero(scores > max(floor, 0)), np.flatnonzero((scores == floor) & (scores > 0))
-        tied = tied[np.argsort(self.ids[tied], kind="stable")[:k - len(better)]] if len(better) < k else tied[:0]
-        return np.r_[better, tied]
+        self.most = np.maximum.reduceat(self.gains, self.starts) if len(self.starts) else self.gains
+        frequent = np.flatnonzero(self.sizes >= max(len(self.ids) / COMMON, BLOCK))
+        self.column = np.full(len(self.terms), -1)
+        self.column[frequent] = np.arange(len(frequent))
+        # Contributions of frequent terms by document, to look up those of a pivot.
+        self.table = np.zeros((-(-len(self.ids) // BLOCK) * BLOCK, len(frequent)))
+        for column, term in enumerate(frequent):
+            part = slice(self.starts[term], self.starts[term] + self.sizes[term])
+            self.table[self.docs[part], column] = self.gains[part]
+        self.block_most = self.table.reshape(-1, BLOCK, len(frequent)).max(1).T
+
+    def hits(self, queries: Queries, least: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Query, id and score of all documents that may be among a query's ``k`` best.
+
+        ``least`` has each query's threshold; documents below it are left out.
+        """
+        if not len(self.terms):
+            return
+        place = np.minimum(np.searchsorted(self.terms, queries.names), len(self.terms) - 1)
+        here = (self.terms[place] == queries.names)[queries.which]
+        query, lists, rates = queries.query[here], place[queries.which[here]], queries.weights[here]
+        column = self.column[lists]
+        bounds = np.cumsum(np.where(column >= 0, rates * self.most[lists], 0))
+        first = np.searchsorted(query, np.arange(len(least) + 1))
+        before = np.r_[0, bounds][first[:-1]]
+        late = (column >= 0) & (bounds - before[query] < least[query] - SLACK)  # cannot reach the threshold together
+        walked = np.r_[0, np.cumsum(np.where(late, 0, self.sizes[lists]))][first]
+        low = 0
+        while low < len(least):
+            high = int(np.searchsorted(walked, walked[low] + POSTINGS, "right")) - 1
+            high = min(max(high, low + 1), low + max(1, CELLS // len(self.table)), len(least))
+            part = slice(first[low], first[high])
+            now = ~late[part]
+            yield self._score(low, least[low:high], k, (query[part][now] - low, lists[part][now], rates[part][now]),
+                              (query[part][~now] - low, column[part][~now], rates[part][~now]))
+            low = high
+
+    def _score(self, low: int, least: np.ndarray, k: int, walked: tuple, late: tuple) -> tuple:
+        """Hits of the queries from ``low`` on: walk some lists, bound the late ones by block, score the pivots."""
+        width = len(self.table)
+        query, lists, rates = walked
+        sizes = self.sizes[lists]
+        postings = _ranges(self.starts[lists], sizes)
+        scores = np.bincount(self.docs[postings] + np.repeat(query * width, sizes),
+                             self.gains[postings] * np.repeat(rates, sizes), len(least) * width).reshape(-1, width)
+        open_ = np.flatnonzero(least == 0)
+        if len(open_) and width > k:  # scores so far are a floor for the k-th best
+            least = least.copy()
+            least[open_] = np.partition(scores[open_], width - k, 1)[:, width - k]
+        rest = np.zeros((len(least), self.table.shape[1]))
+        rest[late[0], late[1]] = late[2]
+        most = scores.reshape(len(least), -1, BLOCK) + (rest @ self.block_most)[:, :, None]
+        query, doc = np.nonzero(most.reshape(-1, width) >= np.maximum(least - SLACK, SLACK)[:, None])
+        found = np.round(scores[query, doc] + np.einsum("ij,ij->i", rest[query], self.table[doc]), DECIMALS)
+        kept = (found > 0) & (found >= least[query] - SLACK)
+        return query[kept] + low, self.ids[doc[kept]], found[kept]
+
+
+class Queries:
+    """Terms and weights of some queries; ``names`` are the distinct terms, in order."""
+
+    def __init__(self, batch: pa.RecordBatch):
+        self.ids = batch["query"].to_numpy()
+        self.query = np.repeat(np.arange(len(self.ids)), batch["terms"].value_lengths().to_numpy())
+        self.weights = batch["weights"].flatten().to_numpy()
+        self.names, self.which = np.unique(batch["terms"].flatten().to_numpy().view(np.uint64), return_inverse=True)
+
+
+def best(shards: list[Shard], queries: Queries, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query id, document id and score of the ``k`` best documents of all ``shards`` for each query."""
+    query, ids, scores = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+    least = np.zeros(len(queries.ids))
+    for shard in shards:
+        more = [np.concatenate(x) for x in zip((query, ids, scores), *shard.hits(queries, least, k))]
+        order = np.lexsort((more[1], -more[2], more[0]))
+        query, ids, scores = (x[order] for x in more)
+        rank = np.arange(len(query)) - np.searchsorted(query, query)
+        least[query[rank == k - 1]] = scores[rank == k - 1]
+        query, ids, scores = (x[rank < k] for x in (query, ids, scores))
+    return queries.ids[query], ids, scores
 
 
 def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -183,38 +212,25 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "doc_
     frequencies = (shards.select("terms", "sizes").mapInArrow(_frequencies, "term long, n long")
                    .groupBy("term").agg(F.sum("n").alias("n")))
     idf = F.log1p((F.lit(total["n"] or 0) - F.col("n") + 0.5) / (F.col("n") + 0.5))
+    # Frequent terms first, the order in which a search leaves lists out.
     weighted = (asked.join(frequencies, "term").groupBy("query")
-                .agg(F.sort_array(F.collect_list(F.struct("term", (idf * F.col("times")).alias("weight")))).alias("terms"))
+                .agg(F.sort_array(F.collect_list(F.struct((-F.col("n")).alias("n"), "term", (idf * F.col("times")).alias("weight"))))
+                     .alias("terms"))
                 .select("query", F.col("terms.term").alias("terms"), F.col("terms.weight").alias("weights")))
-    weighted = written(weighted, "search-queries")
-    parts = max(1, -(-(weighted.agg(F.sum(F.size("terms"))).first()[0] or 0) // QUERY_TERMS))
-
-    hits = []
-    for part in range(parts):
-        block = weighted.filter(F.pmod(F.xxhash64("query"), F.lit(parts)) == part).toArrow()
-        names = block["query"].to_numpy()
-        offsets = np.r_[0, np.cumsum([len(x) for x in block["terms"]], dtype=np.int64)]
-        flat = [np.concatenate([np.zeros(0, t), *(c.flatten().to_numpy().astype(t) for c in block[name].chunks)])
-                for name, t in (("terms", np.int64), ("weights", np.float64))]
-        sent = spark.sparkContext.broadcast((names, flat[0].view(np.uint64), flat[1], offsets))
-
-        def run(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
-            names, terms, weights, offsets = sent.value
-            for batch in batches:
-                for row in batch.to_pylist():
-                    found = [(np.full(len(ids), names[q]), ids, scores)
-                             for q, ids, scores in Shard(row, mean).best(terms, weights, offsets, k)]
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)] if found else
-                                                     [pa.array([], pa.int64()), pa.array([], pa.int64()), pa.array([], pa.float64())],
-                                                     ["query", "id", "score"])
-
-        found = shards.filter("n > 0").mapInArrow(run, "query long, id long, score double")
-        rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "id"))
-        hits.append(written(found.withColumn("rank", rank).filter(F.col("rank") <= k), "search-hits"))
-        sent.destroy()
-    out = hits[0]
-    for more in hits[1:]:
-        out = out.union(more)
+    files = written(weighted, "search-queries").inputFiles()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (batch.slice(i, 1).to_pylist()[0] for batch in batches for i in range(batch.num_rows))
+        while held := [Shard(row, mean) for row in islice(rows, SHARDS)]:
+            for file in files:
+                store, path = FileSystem.from_uri(file)
+                with store.open_input_file(path) as source:
+                    for batch in pq.ParquetFile(source).iter_batches(QUERIES):
+                        yield pa.RecordBatch.from_arrays([pa.array(x) for x in best(held, Queries(batch), k)], ["query", "id", "score"])
+
+    found = shards.filter("n > 0").mapInArrow(run, "query long, id long, score double")
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "id"))
+    out = found.withColumn("rank", rank).filter(F.col("rank") <= k)
     return out.select(F.col("query").alias(query_id_col), F.col("rank").cast("long").alias("rank"),
                       F.col("id").alias("hit_id" if id_col == query_id_col else id_col), "score")
 

@@ -51,6 +51,20 @@ def test_table_against_brute_force(spark, medium):
     same(found(related_documents(spark, medium)), brute_force(docs, [d for d in docs if d[0] % 50 == 0], 10))
 
 
+def test_thresholds_carry_over_shards(spark, medium):
+    docs = spark.read.parquet(f"{medium}/documents.parquet").filter("doc_id < 1500").coalesce(1)
+    queries = docs.filter("doc_id % 100 = 0").withColumnRenamed("doc_id", "query_id")
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, 60)  # as many documents in a shard
+    try:
+        got = found(search(docs, queries, k=3))
+    finally:
+        spark.conf.set(size, before)
+    rows = [(r["doc_id"], r["text"]) for r in docs.collect()]
+    same(got, brute_force(rows, [r for r in rows if r[0] % 100 == 0], 3))
+
+
 def test_odd_rows_and_ties(spark):
     rows = [(i, "same words here", "x") for i in range(40)] + [
         (100, None, "x"), (101, "", "x"), (None, "same words", "x"), (102, "Only, ONCE! same", "x"), (103, " \n", "x"),
