@@ -14,12 +14,16 @@ within the document's block.  Where that reaches the threshold, the document is
 pivot and is scored in full; all others are passed over.
 
 Queries lie in a table of their own.  A task holds a few shards at a time and
-reads the queries past them, so neither side has to fit into one place.
+reads the queries past them, so neither side has to fit into one place.  A few
+shards are searched first, then four times as many as so far, and so on; every
+wave starts from the thresholds that the last ones reached together.  A query
+then gets a bounded number of hits from a wave, however many shards it has.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from itertools import islice
 
 import numpy as np
@@ -39,6 +43,7 @@ BLOCK = 8
 COMMON = 8  # a term is frequent in a shard if one document in so many holds it
 SHARD_BYTES = 10_000_000
 SHARDS = 8  # held by a task at a time
+FIRST_WAVE, GROWTH = 8, 4  # shards searched first; how a wave multiplies what has been searched
 QUERIES = 1024  # read at a time
 CELLS = 100_000  # scores computed at a time
 POSTINGS = 1_000_000  # read for them, or one query's
@@ -148,19 +153,20 @@ class Shard:
 
 
 class Queries:
-    """Terms and weights of some queries; ``names`` are the distinct terms, in order."""
+    """Terms, weights and thresholds of some queries; ``names`` are the distinct terms, in order."""
 
     def __init__(self, batch: pa.RecordBatch):
         self.ids = batch["query"].to_numpy()
         self.query = np.repeat(np.arange(len(self.ids)), batch["terms"].value_lengths().to_numpy())
         self.weights = batch["weights"].flatten().to_numpy()
+        self.least = batch["least"].to_numpy()
         self.names, self.which = np.unique(batch["terms"].flatten().to_numpy().view(np.uint64), return_inverse=True)
 
 
 def best(shards: list[Shard], queries: Queries, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Query id, document id and score of the ``k`` best documents of all ``shards`` for each query."""
     query, ids, scores = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
-    least = np.zeros(len(queries.ids))
+    least = queries.least.copy()
     for shard in shards:
         more = [np.concatenate(x) for x in zip((query, ids, scores), *shard.hits(queries, least, k))]
         order = np.lexsort((more[1], -more[2], more[0]))
@@ -184,6 +190,19 @@ def _query_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           pa.array(counts.astype(np.int64))], ["query", "term", "times"])
 
 
+def _answers(files: list[str], mean: float, k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Task function that searches shards for all queries in the Parquet ``files``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (batch.slice(i, 1).to_pylist()[0] for batch in batches for i in range(batch.num_rows))
+        while held := [Shard(row, mean) for row in islice(rows, SHARDS)]:
+            for file in files:
+                store, path = FileSystem.from_uri(file)
+                with store.open_input_file(path) as source:
+                    for batch in pq.ParquetFile(source).iter_batches(QUERIES):
+                        yield pa.RecordBatch.from_arrays([pa.array(x) for x in best(held, Queries(batch), k)], ["query", "id", "score"])
+    return run
+
+
 def search(docs: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "doc_id", text_col: str = "text",
            query_id_col: str = "query_id", query_col: str = "text") -> DataFrame:
     """The ``k`` documents with the highest BM25 score for every query.
@@ -203,7 +222,7 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "doc_
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).filter("id is not null")
     shards = written(rows.mapInArrow(_index, "n long, words long, ids binary, lengths binary, terms binary, "
                                              "sizes binary, docs binary, counts binary"), "search-index")
-    total = shards.agg(F.sum("n").alias("n"), F.sum("words").alias("words")).first()
+    total = shards.agg(F.sum("n").alias("n"), F.sum("words").alias("words"), F.count(F.lit(1)).alias("shards")).first()
     mean = max((total["words"] or 0) / max(total["n"] or 0, 1), 1e-9)
 
     asked = (queries.select(F.col(query_id_col).cast("long").alias("id"), F.col(query_col).cast("string").alias("text"))
@@ -217,21 +236,24 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "doc_
                 .agg(F.sort_array(F.collect_list(F.struct((-F.col("n")).alias("n"), "term", (idf * F.col("times")).alias("weight"))))
                      .alias("terms"))
                 .select("query", F.col("terms.term").alias("terms"), F.col("terms.weight").alias("weights")))
-    files = written(weighted, "search-queries").inputFiles()
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (batch.slice(i, 1).to_pylist()[0] for batch in batches for i in range(batch.num_rows))
-        while held := [Shard(row, mean) for row in islice(rows, SHARDS)]:
-            for file in files:
-                store, path = FileSystem.from_uri(file)
-                with store.open_input_file(path) as source:
-                    for batch in pq.ParquetFile(source).iter_batches(QUERIES):
-                        yield pa.RecordBatch.from_arrays([pa.array(x) for x in best(held, Queries(batch), k)], ["query", "id", "score"])
+    weighted = written(weighted, "search-queries")
 
-    found = shards.filter("n > 0").mapInArrow(run, "query long, id long, score double")
+    waves = max(0, math.ceil(math.log(max(total["shards"], 1) / FIRST_WAVE, GROWTH)))
+    place = F.pmod(F.xxhash64("ids"), F.lit(1 << 30)) / F.lit(1 << 30)
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "id"))
-    out = found.withColumn("rank", rank).filter(F.col("rank") <= k)
-    return out.select(F.col("query").alias(query_id_col), F.col("rank").cast("long").alias("rank"),
+    hits = None
+    for wave in range(waves + 1):
+        part = shards.filter((place < GROWTH ** (wave - waves)) & (place >= (GROWTH ** (wave - 1 - waves) if wave else 0)))
+        if hits is None:
+            asked = weighted.withColumn("least", F.lit(0.0))
+        else:
+            hits = written(hits, "search-hits")
+            reached = hits.filter(F.col("rank") == k).select("query", F.col("score").alias("least"))
+            asked = weighted.join(reached, "query", "left").fillna(0.0, "least")
+        found = part.mapInArrow(_answers(written(asked, "search-queries").inputFiles(), mean, k), "query long, id long, score double")
+        found = found if hits is None else found.union(hits.drop("rank"))
+        hits = found.withColumn("rank", rank).filter(F.col("rank") <= k)
+    return hits.select(F.col("query").alias(query_id_col), F.col("rank").cast("long").alias("rank"),
                       F.col("id").alias("hit_id" if id_col == query_id_col else id_col), "score")
 
 
