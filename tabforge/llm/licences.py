@@ -1,8 +1,8 @@
 """Licence scan by digests of canonical texts.
 
 A text is reduced to what makes it the same licence: copyright statements go, case,
-punctuation and white space go, and spellings that licences use side by side
-become one.  The SHA-256 of the rest is looked up among the digests of known
+punctuation and white space go, and spellings, postal addresses and holders'
+names that differ between copies become one.  The SHA-256 of the rest is looked up among the digests of known
 licence texts and notices.  Both the whole text and each of its lines are
 looked up, so a document that is a licence and one that carries a notice are
 both found.  Known texts are few, so the lookup is a broadcast hash join.
@@ -58,6 +58,19 @@ SPELLINGS = [
     (r"sub-license", "sublicense"),
     (r"copyright\s+owner", "copyright holder"),
 ]
+# Parts that differ between copies of one licence, as regular expressions over lower-case text, and what stands for them.
+VARIANTS = [
+    # The foundation behind the GNU licences has moved; later copies give a web address.
+    (r"(?:59\s+temple\s+place|51\s+franklin\s+st|675\s+mass\s+ave)[^;:()]{0,60}?\bma\W{1,4}0\d{4}(?:-\d{4})?(?:\W{1,4}usa\b)?", ""),
+    (r"https?://(?:www\.)?fsf\.org\b", ""),
+    # BSD licences name the holder inside their clauses.
+    (r"neither\s+the\s+names?\s+of\s[^.;]{1,300}?\snor\s+the\s+names?\s+of\s+(?:(?:its|their|the|any|other)\s+)*contributors",
+     "neither the name of the copyright holder nor the names of its contributors"),
+    (r"software\s+is\s+provided\s+by\s[^.;]{1,200}?\sand\s+contributors",
+     "software is provided by the copyright holders and contributors"),
+    (r"in\s+no\s+event\s+shall\s[^.;]{1,200}?\sor\s+contributors",
+     "in no event shall the copyright holder or contributors"),
+]
 # Where a notice begins that follows a copyright statement in its line.
 NOTICE = (r"\b(?:(?:dual-)?licen[sc]ed under|(?:released|distributed|available) under|this (?:work|program|software|file|code) is"
           r"|permission (?:is hereby granted|to use)|redistribution and use)\b")
@@ -70,7 +83,7 @@ def canonical(text: Column) -> Column:
     out = F.lower(text)
     marked = out.contains("copyright") | out.contains("©") | out.contains("(c)") | out.contains("all rights reserved")
     out = F.when(marked, F.regexp_replace(out, COPYRIGHT, "")).otherwise(out)  # most texts need no search
-    for other, kept in SPELLINGS:
+    for other, kept in VARIANTS + SPELLINGS:
         out = F.regexp_replace(out, other, kept)
     return F.regexp_replace(out, r"[^\p{L}\p{N}]+", "")
 

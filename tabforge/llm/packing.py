@@ -3,7 +3,8 @@
 A tokenised document is cut into full sequences and then into the powers of two
 that its remaining length is made of (1,300 tokens become 1024 + 256 + 16 + 4).
 Each piece is a sequence of its own, so no sequence crosses documents and none
-is padded; batches are formed within a bucket of equal lengths.
+is padded.  ``in_buckets`` files sequences by length, so that a training job
+reads batches of equal length.
 """
 
 from __future__ import annotations
@@ -16,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabforge.llm.words import Words, hash_words, split_words, text_pieces
+from tabforge.llm.words import Words, hash_words, split_words, text_bytes, text_pieces
 from tabforge.sources.tables import read_table
-from tabforge.workspace import ship_package
+from tabforge.workspace import run_folder, ship_package
 
 LONGEST = 2048
 END = 1
@@ -63,6 +64,21 @@ def _part(words: Words) -> Words:
     return Words(data, starts, np.sort(np.r_[words.ends, cuts]), np.searchsorted(starts, first))
 
 
+def _lower_words(column: pa.Array, tokenizer) -> Words:
+    """Words in lower case, but as written where a special token might stand: those are told by case."""
+    words = split_words(column, lower=True)
+    signs = {token.content.encode()[0] for token in tokenizer.get_added_tokens_decoder().values() if token.content}
+    marked = np.flatnonzero(np.isin(np.arange(256), list(signs))[words.data])
+    if len(marked):
+        exact = np.unique(np.searchsorted(words.ends, marked, "right"))
+        exact = exact[exact < len(words.ends)]
+        edges = np.zeros(len(words.data) + 1, np.int8)
+        edges[words.starts[exact]] += 1
+        edges[words.ends[exact]] -= 1
+        words.data = np.where(np.cumsum(edges[:-1], dtype=np.int8) > 0, text_bytes(column)[0], words.data)
+    return words
+
+
 def tokenise(column: pa.Array, tokenizer, end: int = END) -> tuple[np.ndarray, np.ndarray]:
     """Ids of every text followed by ``end``, as one array, and each text's offsets in it.
 
@@ -70,7 +86,7 @@ def tokenise(column: pa.Array, tokenizer, end: int = END) -> tuple[np.ndarray, n
     after it.  That equals encoding whole texts for tokenizers that lower-case,
     drop white space and never join letters with what follows them.
     """
-    words = _part(split_words(column, lower=True))
+    words = _part(_lower_words(column, tokenizer))
     names, first, which = np.unique(hash_words(words), return_index=True, return_inverse=True)
     data = words.data.tobytes()
     texts = [data[s:e].decode() for s, e in zip(words.starts[first].tolist(), words.ends[first].tolist())]
@@ -103,8 +119,7 @@ def pack(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col:
 
     Returns one row per sequence: ``<id_col>``, ``start`` (tokens of the document
     before it), ``length``, ``ids`` (little-endian unsigned 32-bit integers),
-    ``doc_tokens`` and ``sequence_id``, which is unique in the result.  Each
-    task's rows come in order of length, which is the bucket to batch by.
+    ``doc_tokens`` and ``sequence_id``, which is unique in the result.
 
     Every document ends with the id 1; a null or empty text is that id alone.
     Rows with a null id and rows that repeat an id are documents of their own.
@@ -138,6 +153,16 @@ def pack(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col:
             .withColumn("sequence_id", F.monotonically_increasing_id()).withColumnRenamed("id", id_col))
 
 
+def in_buckets(packed: DataFrame, folder: str) -> DataFrame:
+    """Write sequences to ``folder`` with a subfolder for each length, and return them reread.
+
+    Every task writes its own files, so nothing is shuffled.  A filter on
+    ``length`` then reads just that bucket.  Fails if ``folder`` exists.
+    """
+    packed.write.partitionBy("length").parquet(folder)
+    return packed.sparkSession.read.schema(packed.schema).parquet(folder).select(packed.columns)
+
+
 def with_checksums(packed: DataFrame) -> DataFrame:
     """A listing of packed sequences with a CRC-32 of each one's ids in place of the ids."""
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
@@ -150,5 +175,6 @@ def tokenizer_path() -> str:
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pieces of all ``documents``, each a sequence without padding."""
-    return with_checksums(pack(read_table(spark, data_dir, "documents"), tokenizer_path()))
+    """Pieces of all ``documents``, each a sequence without padding, from buckets of equal length."""
+    packed = pack(read_table(spark, data_dir, "documents"), tokenizer_path())
+    return with_checksums(in_buckets(packed, run_folder(spark, "packing")))

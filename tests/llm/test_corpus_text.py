@@ -48,6 +48,21 @@ def check_packed(rows, docs):
     assert not pieces and len({r["sequence_id"] for r in rows}) == len(rows)
 
 
+def test_special_tokens_are_told_by_case(spark):
+    rows = [(1, "One <|endoftext|> TWO <|ENDOFTEXT|> a<|EndOfText|>B"), (2, "<|startoftext|>X<|STARTOFTEXT|>"), (3, "< A <B> C")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    check_packed(packing.with_checksums(packing.pack(docs, packing.tokenizer_path())).collect(), rows)
+
+
+def test_buckets_hold_equal_lengths(spark, small, tmp_path):
+    packed = packing.pack(spark.read.parquet(f"{small}/documents.parquet"), packing.tokenizer_path())
+    filed = packing.in_buckets(packed, str(tmp_path / "packed"))
+    assert filed.count() == packed.count() and filed.columns == packed.columns
+    assert {p.name for p in (tmp_path / "packed").glob("length=*")} == {
+        f"length={r['length']}" for r in packed.select("length").distinct().collect()}
+    assert filed.filter("octet_length(ids) <> 4 * length").count() == 0
+
+
 def test_packing(spark, small):
     check_packed(packing.packed_documents(spark, small).collect(), texts(spark, small))
     docs = odd_docs(spark).filter("id is not null")

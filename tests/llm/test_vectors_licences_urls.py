@@ -57,6 +57,20 @@ def test_full_licence_texts_and_notices_beside_copyright(spark):
     assert [got[i] for i in range(len(got))] == names * 2 + ["MIT"] * 2
 
 
+def test_licences_with_other_addresses_and_holders(spark):
+    folder = Path(licences.__file__).parent / "licence_texts"
+    gnu, bsd = ((folder / f"{name}.txt").read_text("utf-8") for name in ("GPL-2.0", "BSD-3-Clause"))
+    here = "51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA"
+    rows = [(1, gnu.replace(here, "59 Temple Place, Suite 330, Boston, MA  02111-1307  USA")),
+            (2, gnu.replace(here, "675 Mass Ave, Cambridge, MA 02139, USA")), (3, gnu.replace(here, "<https://fsf.org/>")),
+            (4, bsd.replace("the copyright holder nor", "Example Widgets, Ltd nor")),  # a made-up company
+            (5, bsd.replace("THE COPYRIGHT HOLDERS AND", "THE REGENTS AND").replace("THE COPYRIGHT HOLDER OR", "THE REGENTS OR")),
+            (6, bsd.replace("Neither the name", "Either the name"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: r["licence"] for r in licences.scan_licences(docs, licences.known_licences(spark)).collect()}
+    assert got == {1: "GPL-2.0", 2: "GPL-2.0", 3: "GPL-2.0", 4: "BSD-3-Clause", 5: "BSD-3-Clause", 6: None}
+
+
 def test_url_rules_and_models(spark):
     urls = [f"http://{h}.site.{end}/{path}/{i}" for i in range(60) for h in ("a", "www.b")
             for end, path in (("org", "fr"), ("com", "fr"), ("com", "de"), ("xx", "de"), ("xx", "fr"))]
