@@ -109,12 +109,12 @@ def spread(df, *keys):
     return df.repartition(n, *keys) if keys else df.repartition(n)
 
 
-def spread_by_range(df, key: str):
-    """Range-partition ``df`` on ``key`` into as many parts as :func:`spread` makes."""
+def spread_by_range(df, *keys: str):
+    """Range-partition ``df`` on ``keys`` into as many parts as :func:`spread` makes."""
     spark = df.sparkSession
     n = max(spark.sparkContext.defaultParallelism,
             int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return df.repartitionByRange(n, key)
+    return df.repartitionByRange(n, *keys)
 
 
 def balanced(df, rows_per_partition: int = 200_000):
