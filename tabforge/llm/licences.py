@@ -99,6 +99,9 @@ def _forms(text: str) -> set[str]:
     end = re.search("END OF TERMS AND CONDITIONS", text)
     if end:
         forms |= {text[:end.start()], text[:end.end()], text.replace("Copyright [yyyy] [name of copyright owner]", "")}
+    framed = re.split(r"\n=+\n", text)  # Creative Commons texts stand between remarks about them
+    if len(framed) > 2:
+        forms.add(framed[2])
     return forms | {"\n\n".join(" ".join(part.split()) for part in form.split("\n\n")) for form in forms}
 
 

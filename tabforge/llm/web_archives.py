@@ -1,11 +1,12 @@
 """Web archives packaged in ZIP files, written and read in ranges by Spark tasks.
 
-A package holds ``archive/data.warc.gz``, WARC records that are compressed one
-by one, and ``indexes/index.cdx``, the position of each.  Both members are
-stored, not compressed again, so a record lies in the package as it is.  The
-reader finds the members through the package's central directory, ZIP64 or
-not, deals the index out in ranges of a few megabytes and reads those ranges
-straight from the package; nothing is extracted.
+A package holds WARC files under ``archive/``, whose records are compressed one
+by one, and under ``indexes/`` CDXJ lines with the position of each record.  All
+members are stored, not compressed again, so a record lies in the package as it
+is.  The reader finds the members through the package's central directory, ZIP64
+or not, deals the indexed records out in ranges of a few megabytes and reads
+those ranges straight from the package; nothing is extracted.  Packages of other
+tools can be read too, with several archives and indexes, gzipped or plain.
 
 Packages are opened through Arrow's file systems, so a folder may be local,
 HDFS or an object store, as long as every executor reaches it.
@@ -14,13 +15,16 @@ HDFS or an object store, as long as every executor reaches it.
 from __future__ import annotations
 
 import hashlib
+import json
 import struct
 import uuid
 import zipfile
 import zlib
+from array import array
 from collections.abc import Iterator
 from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
@@ -29,13 +33,27 @@ from pyspark.sql import functions as F
 from tabforge.sources.tables import read_table
 from tabforge.workspace import run_folder, ship_package, spread, written
 
-ARCHIVE, INDEX = "archive/data.warc.gz", "indexes/index.cdx"
+ARCHIVES, INDEXES = "archive/", "indexes/"
+ARCHIVE, INDEX = "data.warc.gz", "index.cdxj"  # what a package written here calls them
 PACKAGE_BYTES = 256_000_000
 RANGE_BYTES = 4_000_000
 LEAST_REVISITED = 100
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
+def escaped(url: str) -> str:
+    """``url`` without characters that would end a header line or an index field."""
+    return quote(url, safe=":/?#[]@!$&()*+,;=%~'")
+
+
+def index_line(url: str | None, date: str, at: int, size: int) -> str:
+    """CDXJ line of a record: sort key (host read from its end, then path), time and position."""
+    host, slash, path = escaped(url or "").partition("://")[2].partition("/")
+    key = f"{','.join(reversed(host.lower().split('.')))}){slash}{path}"
+    fields = {"url": escaped(url or ""), "filename": ARCHIVE, "offset": str(at), "length": str(size)}
+    return f"{key} {''.join(c for c in date if c.isdigit())} {json.dumps(fields)}\n"
+
+
 def record(page: int | None, url: str | None, payload: bytes, first: int | None, date: str) -> bytes:
     """One compressed WARC record: the payload, or with ``first`` a revisit of that page's record."""
     block = (f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n").encode()
@@ -43,7 +61,7 @@ def record(page: int | None, url: str | None, payload: bytes, first: int | None,
             f"WARC-Date: {date}", f"WARC-Payload-Digest: sha256:{hashlib.sha256(payload).hexdigest()}",
             "Content-Type: application/http;msgtype=response"]
     if url is not None:
-        head.append(f"WARC-Target-URI: {quote(url, safe=':/?#[]@!$&()*+,;=%~' + chr(39))}")
+        head.append(f"WARC-Target-URI: {escaped(url)}")
     if first is None:
         block += payload
     else:
@@ -53,20 +71,31 @@ def record(page: int | None, url: str | None, payload: bytes, first: int | None,
     return packer.compress("\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n") + packer.flush()
 
 
+def _page(name: str | None) -> int | None:
+    """The page id in a record id written here; null for other ids."""
+    number = (name or "").removeprefix("<urn:page:").removesuffix(">")
+    return int(number) if number.lstrip("-").isdecimal() else None
+
+
 def parse_record(data: bytes) -> dict:
     """What a decompressed record says, as a row of ``read_packages``."""
     head, _, rest = data.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    http, _, payload = rest[:int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    length = next(int(x.split(b":")[1]) for x in http.split(b"\r\n") if x.lower().startswith(b"content-length:"))
-    digest = fields["WARC-Payload-Digest"].removeprefix("sha256:")
-    kind = fields["WARC-Type"]
-    if kind == "response" and (len(payload), hashlib.sha256(payload).hexdigest()) != (length, digest):
-        raise ValueError(f"damaged record {fields['WARC-Record-ID']}")
-    page, first = (fields.get(x, "<urn:page:None>")[10:-1] for x in ("WARC-Record-ID", "WARC-Refers-To"))
-    return {"page_id": None if page == "None" else int(page), "url": fields.get("WARC-Target-URI"),
-            "payload": payload if kind == "response" else None, "payload_bytes": length, "payload_digest": digest,
-            "record_type": kind, "refers_to": None if first == "None" else int(first)}
+    fields = {k.lower(): v.strip() for k, _, v in (x.partition(":") for x in head.decode("utf-8", "replace").split("\r\n")[1:])}
+    payload, length = rest[:int(fields["content-length"])], None
+    if fields.get("content-type", "").startswith("application/http"):
+        http, _, payload = payload.partition(b"\r\n\r\n")
+        length = next((int(x.split(b":")[1]) for x in http.split(b"\r\n") if x.lower().startswith(b"content-length:")), None)
+    kind, said = fields["warc-type"], fields.get("warc-payload-digest", "")
+    digest = said.removeprefix("sha256:") if said.startswith("sha256:") else None
+    if kind != "revisit":
+        found = hashlib.sha256(payload).hexdigest()
+        if digest not in (None, found):
+            raise ValueError(f"damaged record {fields['warc-record-id']}")
+        digest, length = found, len(payload)
+    name, first = fields["warc-record-id"], fields.get("warc-refers-to")
+    return {"page_id": _page(name), "url": fields.get("warc-target-uri"), "payload": None if kind == "revisit" else payload,
+            "payload_bytes": length, "payload_digest": digest, "record_type": kind, "refers_to": _page(first),
+            "record_id": name, "refers_to_record": first}
 
 
 def members(file) -> dict[str, tuple[int, int]]:
@@ -110,6 +139,42 @@ def member_start(file, header: int) -> int:
     return header + 30 + sum(struct.unpack_from("<HH", file.read_at(30, header), 26))
 
 
+def index_lines(file, start: int, size: int) -> Iterator[bytes]:
+    """Lines of the index at ``start``, gzipped or not, read in pieces."""
+    packed, unpack, rest = file.read_at(2, start) == b"\x1f\x8b", None, b""
+    for at in range(start, start + size, RANGE_BYTES):
+        data = file.read_at(min(RANGE_BYTES, start + size - at), at)
+        while data:
+            if packed:  # any number of gzip streams, one after the other
+                unpack = zlib.decompressobj(31) if unpack is None or unpack.eof else unpack
+                text = unpack.decompress(data)
+                data = unpack.unused_data
+            else:
+                text, data = data, b""
+            *lines, rest = (rest + text).split(b"\n")
+            yield from lines
+    yield rest
+
+
+def record_places(file) -> np.ndarray:
+    """Start and size, in the open package, of every record that its indexes name, in order and once."""
+    found = members(file)
+    archives = {name: member_start(file, header) for name, (header, _) in found.items() if name.startswith(ARCHIVES)}
+    indexes = [place for name, place in found.items()
+               if name.startswith(INDEXES) and name.removesuffix(".gz").endswith((".cdx", ".cdxj"))]
+    if not archives or not indexes:
+        raise ValueError("the package has no stored archive or no stored CDXJ index")
+    starts, sizes = array("q"), array("q")
+    for header, size in indexes:
+        for line in index_lines(file, member_start(file, header), size):
+            fields = line[line.find(b"{"):] if b"{" in line and not line.startswith(b"!") else None
+            if fields:
+                place = json.loads(fields)
+                starts.append(archives[ARCHIVES + place["filename"].removeprefix(ARCHIVES)] + int(place["offset"]))
+                sizes.append(int(place["length"]))
+    return np.unique(np.stack([np.array(starts, np.int64), np.array(sizes, np.int64)], 1), axis=0)
+
+
 def write_packages(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
                    least: int = LEAST_REVISITED, date: str = "1970-01-01T00:00:00Z") -> DataFrame:
     """Write a record for every page into ZIP packages in ``folder``; returns ``(path, records)``.
@@ -143,15 +208,15 @@ def write_packages(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
             path = f"{root}/{uuid.uuid4().hex}.wacz"
             index, at = [], 0
             with store.open_output_stream(path) as out, zipfile.ZipFile(out, "w", zipfile.ZIP_STORED) as package:
-                with package.open(ARCHIVE, "w", force_zip64=True) as archive:
+                with package.open(ARCHIVES + ARCHIVE, "w", force_zip64=True) as archive:
                     while row is not None and at < PACKAGE_BYTES:
                         page, url, text, first = row
                         data = record(page, url, text.encode(), first, date)
                         archive.write(data)
-                        index.append(f"{at} {len(data)}\n")
+                        index.append(index_line(url, date, at, len(data)))
                         at += len(data)
                         row = next(rows, None)
-                package.writestr(INDEX, "".join(index))
+                package.writestr(INDEXES + INDEX, "".join(sorted(index)))
             yield pa.RecordBatch.from_arrays([pa.array([path]), pa.array([len(index)])], ["path", "records"])
 
     return written(dealt.select("id", "url", "html", "first").mapInArrow(run, "path string, records long"), "web-archives")
@@ -161,9 +226,11 @@ def read_packages(packages: DataFrame, folder: str) -> DataFrame:
     """Read all records of the ZIP packages named by ``path``, on the file system of ``folder``.
 
     Returns ``(page_id, url, payload, payload_bytes, payload_digest, record_type,
-    refers_to)``.  ``payload`` is null for revisits; its length and SHA-256 are
-    given for every record, and checked where the payload is there.  A package
-    without an archive or index, or with a damaged record, fails the read.
+    refers_to, record_id, refers_to_record)``, a row per record that an index names.
+    ``payload`` is null for revisits, whose length and SHA-256 are those that the
+    record states, if it does.  ``page_id`` and ``refers_to`` are null in
+    packages of other tools.  A package without a stored archive or index, or with a
+    payload that is not the one its SHA-256 names, fails the read.
     """
     ship_package(packages.sparkSession)
 
@@ -172,23 +239,21 @@ def read_packages(packages: DataFrame, folder: str) -> DataFrame:
         for batch in batches:
             for path in batch["path"].to_pylist():
                 with store.open_input_file(path) as file:
-                    found = members(file)
-                    header, size = found[INDEX]
-                    lines = file.read_at(size, member_start(file, header)).split(b"\n")[:-1]
-                    base = member_start(file, found[ARCHIVE][0])
+                    places = record_places(file)
                 starts, sizes, end = [], [], None
-                for at, length in (map(int, line.split()) for line in lines):
+                for at, length in places.tolist():
                     if at != end or at + length - starts[-1] > RANGE_BYTES:
                         starts.append(at)
                         sizes.append([])
                     sizes[-1].append(length)
                     end = at + length
                 yield pa.RecordBatch.from_arrays([
-                    pa.array([path] * len(starts), pa.string()), pa.array([base + at for at in starts], pa.int64()),
+                    pa.array([path] * len(starts), pa.string()), pa.array(starts, pa.int64()),
                     pa.array(sizes, pa.list_(pa.int64()))], ["path", "start", "sizes"])
 
     fields = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("payload", pa.binary()), ("payload_bytes", pa.int64()),
-                        ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64())])
+                        ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()),
+                        ("record_id", pa.string()), ("refers_to_record", pa.string())])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, _ = FileSystem.from_uri(folder)
@@ -198,16 +263,17 @@ def read_packages(packages: DataFrame, folder: str) -> DataFrame:
                     data = memoryview(file.read_at(sum(part["sizes"]), part["start"]))
                 rows, held = [], 0
                 for size in part["sizes"]:
-                    rows.append(parse_record(zlib.decompress(data[:size], 31)))
+                    one = bytes(data[:size])
+                    rows.append(parse_record(zlib.decompress(one, 31) if one.startswith(b"\x1f\x8b") else one))
                     data = data[size:]
-                    held += rows[-1]["payload_bytes"]
+                    held += len(rows[-1]["payload"] or b"")
                     if held > 4 * RANGE_BYTES or not data:
                         yield pa.RecordBatch.from_pylist(rows, fields)
                         rows, held = [], 0
 
     return (spread(packages.select("path").mapInArrow(ranges, "path string, start long, sizes array<long>"), "path", "start")
             .mapInArrow(read, "page_id long, url string, payload binary, payload_bytes long, payload_digest string, "
-                              "record_type string, refers_to long"))
+                              "record_type string, refers_to long, record_id string, refers_to_record string"))
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

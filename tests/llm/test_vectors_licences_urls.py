@@ -97,3 +97,11 @@ def test_unseen_characters_weigh_nothing_beside_many_known_sequences(spark):
     pages = spark.createDataFrame(list(enumerate(known + unseen)), "page_id long, url string")
     scores = {r["score"] for r in url_filter.filter_urls(pages).filter("page_id >= 3000").collect()}
     assert len(scores) == 1
+
+
+def test_creative_commons_text_without_the_remarks_around_it(spark):
+    text = (Path(licences.__file__).parent / "licence_texts" / "CC-BY-SA-4.0.txt").read_text("utf-8")
+    inner = text[text.index("Creative Commons Attribution-ShareAlike 4.0 International Public"):text.rindex("\n=====")]
+    docs = spark.createDataFrame([(1, text), (2, inner), (3, inner[:-400])], "doc_id long, text string")
+    got = licences.scan_licences(docs, licences.known_licences(spark)).select("doc_id", "licence").collect()
+    assert sorted(map(tuple, got)) == [(1, "CC-BY-SA-4.0"), (2, "CC-BY-SA-4.0"), (3, None)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import zipfile
 
@@ -64,3 +65,35 @@ def test_many_packages_and_ranges(spark, scratch_dir, monkeypatch):
     assert packages.agg({"records": "sum"}).first()[0] == 500 and packages.count() == 3
     assert {(r["page_id"], bytes(r["payload"]).decode()) for r in read_packages(packages, scratch_dir).collect()} == {
         (i, str(i) * 50) for i in range(500)}
+
+
+def test_package_of_another_tool(spark, scratch_dir):
+    """Two archives, one of them not compressed, a gzipped index in two streams and records that no index names."""
+    def made_up(kind, name, block, *more):  # records made up for the test
+        head = ["WARC/1.0", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:uuid:{name}>", "WARC-Target-URI: http://a.example/",
+                *more, f"content-length: {len(block)}"]
+        return "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+    http = "Content-Type: application/http; msgtype=response"
+    page = made_up("response", "1", b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\nhello", http, "WARC-Payload-Digest: sha1:AAAA")
+    again = made_up("revisit", "2", b"HTTP/1.1 200 OK\r\n\r\n", http, "WARC-Refers-To: <urn:uuid:1>")
+    file = made_up("resource", "3", b"a\r\n\r\nb", "Content-Type: text/plain")
+    info = gzip.compress(made_up("warcinfo", "0", b"software: x"))
+    first, second = gzip.compress(page), gzip.compress(again)
+
+    def line(name, at, size):
+        return f'example,a)/ 20240101000000 {{"url": "x", "filename": "{name}", "offset": "{at}", "length": {size}}}\n'.encode()
+
+    index = [b"!meta {}\n" + line("one.warc.gz", len(info), len(first)) + line("one.warc.gz", len(info) + len(first), len(second)),
+             line("two.warc", 0, len(file)) * 2]
+    path = f"{scratch_dir}/other.wacz"
+    with zipfile.ZipFile(path, "w") as package:
+        package.writestr("archive/one.warc.gz", info + first + second)
+        package.writestr("archive/two.warc", file)
+        package.writestr("indexes/index.cdx.gz", b"".join(map(gzip.compress, index)))
+        package.writestr("datapackage.json", "{}", zipfile.ZIP_DEFLATED)
+    got = read_packages(spark.createDataFrame([(path,)], "path string"), scratch_dir).collect()
+    assert sorted((r.record_id, r.record_type, r.payload and bytes(r.payload), r.refers_to_record, r.page_id) for r in got) == [
+        ("<urn:uuid:1>", "response", b"hello", None, None), ("<urn:uuid:2>", "revisit", None, "<urn:uuid:1>", None),
+        ("<urn:uuid:3>", "resource", b"a\r\n\r\nb", None, None)]
+    assert {r.payload_digest for r in got} == {hashlib.sha256(b"hello").hexdigest(), hashlib.sha256(b"a\r\n\r\nb").hexdigest(), None}
