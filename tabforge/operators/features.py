@@ -233,24 +233,15 @@ def array_type_of(df: DataFrame, name: str) -> DataType:
     return dtype.elementType
 
 
-def pack_columns_arrow(df: DataFrame, keep: list[str], cols: list[str],
-                       out: str = "pixels") -> DataFrame:
-    """``keep`` columns plus ``cols`` packed into one ``array<bigint>``, nulls kept.
-
-    A projection of hundreds of columns into one array is slow to compile
-    and evaluate row by row; here each Arrow batch is stacked into a matrix
-    with NumPy instead.  The work stays partitioned like the scan.
-    """
+def packed_batches(batches, keep: list[str], cols: list[str], out: str, rows: int = 512):
+    """Arrow batches with ``cols`` packed into one list column, at most ``rows`` rows at a time."""
     import numpy as np
     import pyarrow as pa
-    from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
     width = len(cols)
-    schema = StructType([df.schema[k] for k in keep]
-                        + [StructField(out, ArrayType(LongType(), True), True)])
-
-    def pack(batches):
-        for b in batches:
+    for whole in batches:
+        for start in range(0, whole.num_rows, rows):
+            b = whole.slice(start, rows)
             n = b.num_rows
             vals = np.zeros((n, width), dtype=np.int64)
             mask = np.zeros((n, width), dtype=bool)
@@ -266,4 +257,22 @@ def pack_columns_arrow(df: DataFrame, keep: list[str], cols: list[str],
             yield pa.RecordBatch.from_arrays([b.column(k) for k in keep] + [lists],
                                              names=list(keep) + [out])
 
-    return df.select(*[col(k) for k in keep], *[col(c) for c in cols]).mapInArrow(pack, schema)
+
+def pack_columns_arrow(df: DataFrame, keep: list[str], cols: list[str],
+                       out: str = "pixels") -> DataFrame:
+    """``keep`` columns plus ``cols`` packed into one ``array<bigint>``, nulls kept.
+
+    A projection of hundreds of columns into one array is slow to compile
+    and evaluate row by row; here slices of each Arrow batch are stacked into a
+    matrix with NumPy instead.  The work stays partitioned like the scan, and a
+    task holds one Arrow batch and a slice of it, however many rows it has.
+    """
+    from pyspark.sql.types import ArrayType, LongType, StructField, StructType
+
+    from tabforge.workspace import ship_package
+
+    ship_package(df.sparkSession)
+    schema = StructType([df.schema[k] for k in keep]
+                        + [StructField(out, ArrayType(LongType(), True), True)])
+    return df.select(*[col(k) for k in keep], *[col(c) for c in cols]).mapInArrow(
+        lambda batches: packed_batches(batches, keep, cols, out), schema)

@@ -330,3 +330,15 @@ def test_spread_gives_one_task_per_core_at_least(spark):
     keyed = spread(small.withColumn("k", F.col("id") % 3), "k")
     assert keyed.rdd.getNumPartitions() == want
     assert sorted(r.id for r in keyed.collect()) == list(range(10))
+
+
+def test_pixels_are_packed_a_slice_at_a_time():
+    import pyarrow as pa
+
+    from tabforge.operators.features import packed_batches
+
+    n = 1300
+    batch = pa.RecordBatch.from_pydict({"k": list(range(n)), "a": [None if i % 7 == 0 else i for i in range(n)], "b": [2 * i for i in range(n)]})
+    out = list(packed_batches([batch], ["k"], ["a", "b"], "x"))
+    assert max(b.num_rows for b in out) <= 512
+    assert [r for b in out for r in b.to_pylist()] == [{"k": i, "x": [None if i % 7 == 0 else i, 2 * i]} for i in range(n)]
