@@ -13,7 +13,7 @@ from tabforge.operators.knn import knn_classify
 from tabforge.plans import churn, digits, passengers, smoker
 from tabforge.plans.linear import LinearModel, fit_logistic, mse_descent, moments
 from tabforge.plans.nn import ConvNet, MLP, flatten, nll_and_grad
-from tabforge.plans.training import epoch_training, fresh_optimizer, full_batch_descent
+from tabforge.plans.training import epoch_training, fresh_optimizer, full_batch_descent, run_and_reduce, task_sums
 from tabforge.sources.tables import read_table
 
 
@@ -199,6 +199,34 @@ def test_convnet_full_size():
     assert ConvNet().size() == 1111946
 
 
+def test_a_pass_emits_as_many_vectors_as_tasks_run_at_once(spark):
+    rows = spark.range(1000).repartition(50).cache()
+
+    def kernel(batches, payload):
+        ids = np.concatenate([b.column("id").to_numpy() for b in batches])
+        return np.array([ids.sum(), payload], float), np.array([len(ids)])
+
+    sums, tasks = task_sums(rows, kernel, lambda: 1)
+    assert sums.count() == 2 * tasks <= 2 * 8  # the vector and the stats of each task
+    vector, stats = run_and_reduce(rows, kernel, 1)
+    assert vector.tolist() == [499500, 50] and stats.tolist() == [1000]  # the kernel saw each partition by itself
+
+
+def test_full_batch_descent_keeps_weights_off_the_driver(spark, monkeypatch):
+    from tabforge.plans import training
+
+    rng = np.random.default_rng(5)
+    data = [([float(a), float(b)], int(a > b), int(i % 4 == 0)) for i, (a, b) in enumerate(rng.normal(size=(400, 2)))]
+    rows = spark.createDataFrame(data, "x array<double>, y int, role int")
+    one, here = full_batch_descent(rows.coalesce(1).cache(), 2, (8, 4), 0.5, 6, 1)
+    monkeypatch.setattr(training, "run_and_reduce", None)  # would bring a vector back
+    many, there = full_batch_descent(rows.repartition(12).cache(), 2, (8, 4), 0.5, 6, 1)
+    assert len(here) == len(there) == 6
+    for a, b in zip(here, there):
+        assert math.isclose(a["loss"], b["loss"], rel_tol=1e-9) and a["accuracy"] == b["accuracy"]
+    assert all(np.allclose(one.params[k], many.params[k], atol=1e-9) for k in one.params)
+
+
 def test_epoch_training_learns_on_several_partitions(spark):
     rng = np.random.default_rng(4)
     n, side = 256, 14
