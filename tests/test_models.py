@@ -104,6 +104,21 @@ def test_forest_beats_majority_on_holdout(spark, medium):
     assert acc > max(majority, 1 - majority) + 0.02
 
 
+def test_forest_splits_wide_nodes_over_tasks_and_keeps_trees_off_the_driver(spark, monkeypatch):
+    import pickle
+
+    from tabforge.plans import forest
+
+    monkeypatch.setattr(forest, "NODE_ROWS", 300)
+    rows = spark.range(4000).select("id", F.rand(1).alias("a"), F.rand(2).alias("b"), F.rand(3).alias("noise")).persist()
+    train = rows.withColumn("y", ((F.col("a") > 0.5) != (F.col("b") > 0.3)).cast("int"))
+    models = forest.fit_forest(train, ["a", "b", "noise"], "y", trees=20, seed=3)
+    assert all(len(top) > 10 for m in models for top in m.tops)
+    assert len(pickle.dumps(models)) < 100_000
+    scored = forest.forest_scores(models, rows, "id", ["a", "b", "noise"]).join(train, "id")
+    assert scored.count() == 4000 and scored.filter("prediction = y").count() > 3900
+
+
 def test_churn_submission_is_keyed_and_bounded(spark, medium):
     out = churn.logistic_submission(spark, medium)
     rows = out.collect()
