@@ -119,6 +119,16 @@ def test_forest_splits_wide_nodes_over_tasks_and_keeps_trees_off_the_driver(spar
     assert scored.count() == 4000 and scored.filter("prediction = y").count() > 3900
 
 
+def test_descent_in_single_precision_follows_that_in_double(spark):
+    from tabforge.plans.training import full_batch_descent
+
+    rows = spark.range(200).select(F.array(F.rand(1), F.rand(2)).alias("x"), (F.rand(1) > 0.4).cast("int").alias("y"),
+                                   F.lit(0).alias("role")).coalesce(1).cache()
+    (_, double), (_, single) = (full_batch_descent(rows, 2, (16, 8), 0.1, 20, 1, precision=p) for p in (np.float64, np.float32))
+    assert [h["loss"] for h in single] == pytest.approx([h["loss"] for h in double], rel=1e-4)
+    assert [h["loss"] for h in single] != [h["loss"] for h in double]
+
+
 def test_churn_submission_is_keyed_and_bounded(spark, medium):
     out = churn.logistic_submission(spark, medium)
     rows = out.collect()
