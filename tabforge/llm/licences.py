@@ -131,10 +131,12 @@ def scan_licences(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", tex
     if digests.count() > most_known:
         raise ValueError(f"more than {most_known} known licence texts")
     text = F.col(text_col).cast("string")
+    lines = F.when(text.contains("\n"), F.split(text, "\n")).otherwise(F.array().cast("array<string>"))  # a single line is the whole
     parts = F.concat(F.array(F.struct(F.lit(True).alias("whole"), text.alias("part"))),
-                     F.transform(F.split(text, "\n"), lambda x: F.struct(F.lit(False).alias("whole"), x.alias("part"))))
+                     F.transform(lines, lambda x: F.struct(F.lit(False).alias("whole"), x.alias("part"))))
     found = (docs.filter(text.isNotNull()).select(F.col(id_col).alias("id"), F.explode(parts).alias("p"))
-             .select("id", "p.whole", F.sha2(canonical(F.col("p.part")), 256).alias("digest"))
+             # Never null, or the join would compute every digest once more to drop nulls.
+             .select("id", "p.whole", F.coalesce(F.sha2(canonical(F.col("p.part")), 256), F.lit("")).alias("digest"))
              .join(F.broadcast(digests), "digest").groupBy("id")
              .agg(F.min(F.when(F.col("whole"), F.col("found"))).alias("licence"),
                   F.sort_array(F.collect_set("found")).alias("notices")))

@@ -45,6 +45,13 @@ def test_licences(spark):
     assert licences.scan_licences(docs.limit(0), licences.known_licences(spark)).count() == 0
 
 
+def test_licence_digests_are_computed_once(spark, capsys):
+    docs = spark.createDataFrame([(1, "a")], "doc_id long, text string")
+    licences.scan_licences(docs, spark.createDataFrame([("MIT", "Licensed under the MIT License.")], "licence string, text string")).explain("extended")
+    plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert plan.count("sha2(") == 3  # once for the texts, twice for the few known licences
+
+
 def test_full_licence_texts_and_notices_beside_copyright(spark):
     folder = Path(licences.__file__).parent / "licence_texts"
     names = ["Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "Unlicense"]
