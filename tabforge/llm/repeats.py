@@ -137,10 +137,12 @@ def _answer(rows: pa.Table, step: int) -> pa.Table:
     sizes = [len(v) for v in values]
     facts = rows["facts"].to_pylist()
     flat = np.concatenate(values)
+    del values  # each of these arrays is as large as all hashes of the range
     order = np.argsort(flat, kind="stable")
-    sorted_ = flat[order]
-    first = np.flatnonzero(np.r_[True, sorted_[1:] != sorted_[:-1]])
-    counts = np.diff(np.r_[first, len(flat)])
+    flat = flat[order]
+    first = np.flatnonzero(np.r_[True, flat[1:] != flat[:-1]])
+    counts = np.diff(np.r_[first, len(flat)]).astype(np.int32)
+    del flat
     if step == ANCHORS:
         halves = [(f[:len(f) // 2], f[len(f) // 2:]) for f in facts]
         block, shared = (np.concatenate([np.unpackbits(np.frombuffer(h[i], np.uint8), count=n)
@@ -150,7 +152,7 @@ def _answer(rows: pa.Table, step: int) -> pa.Table:
     else:
         ids = np.concatenate([unpack(f) for f in facts]).view(np.int64)[order]
         yes = ids > np.repeat(np.minimum.reduceat(ids, first), counts)
-    out = np.empty(len(flat), np.bool_)
+    out = np.empty(len(order), np.bool_)
     out[order] = yes
     cuts = np.cumsum(sizes)[:-1]
     return pa.table({"chunk": rows["chunk"], "range": rows["range"], "step": pa.array([step] * len(sizes), pa.int32()),

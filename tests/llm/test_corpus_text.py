@@ -174,3 +174,19 @@ def test_toxic_rows_go_and_clean_ones_stay_whatever_the_ids(spark):
     labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, toxic int")
     left = [tuple(r) for r in toxicity.drop_toxic(docs, labels).collect()]
     assert sorted(left, key=str) == sorted([*known[::2], (None, good), (500, good)], key=str)
+
+
+def test_owners_of_passages_hold_few_copies_of_the_hashes():
+    import tracemalloc
+
+    import pyarrow as pa
+
+    hashes = np.arange(1_000_000, dtype=np.uint64).reshape(10, -1)
+    rows = pa.table({"chunk": range(10), "range": [0] * 10,
+                     "hashes": [repeats.pack(np.diff(h, prepend=np.uint64(0))) for h in hashes], "facts": [repeats.pack(h) for h in hashes]})
+    tracemalloc.start()
+    answered = repeats._answer(rows, repeats.WINDOWS)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sum(answered["n"].to_pylist()) == hashes.size and not any(b"".join(answered["bits"].to_pylist()))
+    assert peak < 8 * hashes.nbytes
