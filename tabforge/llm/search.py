@@ -8,11 +8,14 @@ different shards compare and their best hits merge into exact results.
 Each query has a threshold: the score of its ``k``-th best document so far, which
 rises from shard to shard.  Frequent terms whose largest contributions together
 stay below it cannot bring a document in by themselves, so their posting lists
-are not walked.  The documents of the other lists get their score from these,
-plus a bound for the frequent terms: the sum of each list's largest contribution
+are left out at first.  The documents of the other lists get their score from these,
+plus a bound for the lists left out: the sum of each list's largest contribution
 within the document's block.  Where that reaches the threshold, the document is a
 pivot and is scored in full; all others are passed over.
 
+The lists of a shard's frequent terms lie side by side in a matrix, so one matrix
+product adds those that count for many queries.  Only rare terms' lists are walked.
+
 Queries lie in a table of their own.  A task holds a few shards at a time and
 reads the queries past them, so neither side has to fit into one place.  A few
 shards are searched first, then four times as many as so far, and so on; every
@@ -39,14 +42,15 @@ from tabforge.sources.tables import read_table
 from tabforge.workspace import ship_package, written
 
 K1, B = 1.2, 0.75
-BLOCK = 8
-COMMON = 8  # a term is frequent in a shard if one document in so many holds it
+BLOCK = 4
+COMMON = 16  # a term is frequent in a shard if one document in so many holds it
 SHARD_BYTES = 10_000_000
 SHARDS = 8  # held by a task at a time
 FIRST_WAVE, GROWTH = 8, 4  # shards searched first; how a wave multiplies what has been searched
 QUERIES = 1024  # read at a time
-CELLS = 100_000  # scores computed at a time
-POSTINGS = 1_000_000  # read for them, or one query's
+CELLS = 400_000  # scores computed at a time
+POSTINGS = 100_000  # walked at a time, or one query's; few enough for a processor's cache
+PIVOTS = 2_000  # scored at a time
 DECIMALS = 6
 SLACK = 2e-6  # covers rounding
 
@@ -98,7 +102,7 @@ class Shard:
         frequent = np.flatnonzero(self.sizes >= max(len(self.ids) / COMMON, BLOCK))
         self.column = np.full(len(self.terms), -1)
         self.column[frequent] = np.arange(len(frequent))
-        # Contributions of frequent terms by document, to look up those of a pivot.
+        # Contributions of frequent terms by document.
         self.table = np.zeros((-(-len(self.ids) // BLOCK) * BLOCK, len(frequent)))
         for column, term in enumerate(frequent):
             part = slice(self.starts[term], self.starts[term] + self.sizes[term])
@@ -120,37 +124,54 @@ class Shard:
         first = np.searchsorted(query, np.arange(len(least) + 1))
         before = np.r_[0, bounds][first[:-1]]
         late = (column >= 0) & (bounds - before[query] < least[query] - SLACK)  # cannot reach the threshold together
-        walked = np.r_[0, np.cumsum(np.where(late, 0, self.sizes[lists]))][first]
-        low = 0
-        while low < len(least):
-            high = int(np.searchsorted(walked, walked[low] + POSTINGS, "right")) - 1
-            high = min(max(high, low + 1), low + max(1, CELLS // len(self.table)), len(least))
-            part = slice(first[low], first[high])
-            now = ~late[part]
-            yield self._score(low, least[low:high], k, (query[part][now] - low, lists[part][now], rates[part][now]),
-                              (query[part][~now] - low, column[part][~now], rates[part][~now]))
-            low = high
-
-    def _score(self, low: int, least: np.ndarray, k: int, walked: tuple, late: tuple) -> tuple:
-        """Hits of the queries from ``low`` on: walk some lists, bound the late ones by block, score the pivots."""
-        width = len(self.table)
-        query, lists, rates = walked
-        sizes = self.sizes[lists]
-        postings = _ranges(self.starts[lists], sizes)
-        scores = np.bincount(self.docs[postings] + np.repeat(query * width, sizes),
-                             self.gains[postings] * np.repeat(rates, sizes), len(least) * width).reshape(-1, width)
+        step = max(1, CELLS // len(self.table))
+        for low in range(0, len(least), step):
+            part = slice(first[low], first[min(low + step, len(least))])
+            yield self._score(low, least[low:low + step], k, query[part] - low, lists[part], rates[part], late[part])
+
+    def _score(self, low: int, least: np.ndarray, k: int, query: np.ndarray, lists: np.ndarray, rates: np.ndarray,
+               late: np.ndarray) -> tuple:
+        """Hits of the queries from ``low`` on: add up some lists, bound the late ones by block, score the pivots."""
+        width, column = len(self.table), self.column[lists]
+        early, rest = np.zeros((2, len(least), self.table.shape[1]))
+        now = (column >= 0) & ~late
+        early[query[now], column[now]] = rates[now]
+        rest[query[late], column[late]] = rates[late]
+        scores = early @ self.table.T
+        rare = column < 0
+        self._walk(scores, query[rare], lists[rare], rates[rare])
         open_ = np.flatnonzero(least == 0)
         if len(open_) and width > k:  # scores so far are a floor for the k-th best
             least = least.copy()
             least[open_] = np.partition(scores[open_], width - k, 1)[:, width - k]
-        rest = np.zeros((len(least), self.table.shape[1]))
-        rest[late[0], late[1]] = late[2]
         most = scores.reshape(len(least), -1, BLOCK) + (rest @ self.block_most)[:, :, None]
         query, doc = np.nonzero(most.reshape(-1, width) >= np.maximum(least - SLACK, SLACK)[:, None])
-        found = np.round(scores[query, doc] + np.einsum("ij,ij->i", rest[query], self.table[doc]), DECIMALS)
+        found = np.round(scores[query, doc] + self._late(rest, query, doc), DECIMALS)
         kept = (found > 0) & (found >= least[query] - SLACK)
         return query[kept] + low, self.ids[doc[kept]], found[kept]
 
+    def _walk(self, scores: np.ndarray, query: np.ndarray, lists: np.ndarray, rates: np.ndarray) -> None:
+        """Add the contributions of posting lists to the queries' ``scores``, a few queries at a time."""
+        sizes, width = self.sizes[lists], scores.shape[1]
+        first = np.searchsorted(query, np.arange(len(scores) + 1))
+        walked = np.r_[0, np.cumsum(sizes)][first]
+        low = 0
+        while low < len(scores):
+            high = max(int(np.searchsorted(walked, walked[low] + POSTINGS, "right")) - 1, low + 1)
+            part = slice(first[low], first[high])
+            postings = _ranges(self.starts[lists[part]], sizes[part])
+            cells = np.repeat((query[part] - low) * width, sizes[part])
+            cells += self.docs[postings]
+            gains = np.repeat(rates[part], sizes[part])
+            gains *= self.gains[postings]
+            scores[low:high] += np.bincount(cells, gains, (high - low) * width).reshape(-1, width)
+            low = high
+
+    def _late(self, rest: np.ndarray, query: np.ndarray, doc: np.ndarray) -> np.ndarray:
+        """Contributions of the late lists to pivots, which come by query."""
+        return np.concatenate([np.zeros(0), *(np.einsum("ij,ij->i", rest[query[i:i + PIVOTS]], self.table[doc[i:i + PIVOTS]])
+                                              for i in range(0, len(query), PIVOTS))])
+
 
 class Queries:
     """Terms, weights and thresholds of some queries; ``names`` are the distinct terms, in order."""

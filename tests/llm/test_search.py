@@ -7,9 +7,11 @@ import re
 import string
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from tabforge.llm.search import B, K1, related_documents, search
+from tabforge.llm.search import B, K1, Queries, Shard, _index, best, related_documents, search, term_counts
 
 
 def brute_force(docs, queries, k):
@@ -77,3 +79,17 @@ def test_odd_rows_and_ties(spark):
     assert got[3][0][1] == 102 and got[5] == got[5][:1] and got[5][0][1] == 104
     assert set(got) == {1, 3, 5}
     assert search(docs.limit(0), queries).count() == 0 and search(docs, queries.limit(0)).count() == 0
+
+
+def test_only_rare_terms_are_walked(monkeypatch):
+    texts = [f"here there w{i % 10} only{i}" for i in range(200)]
+    docs = pa.RecordBatch.from_pydict({"id": list(range(200)), "text": texts})
+    shard = Shard(next(_index(iter([docs]))).to_pylist()[0], 4)
+    terms = term_counts(pa.array([texts[7]]))[1].view(np.int64)
+    queries = Queries(pa.RecordBatch.from_pydict({"query": [1], "terms": [terms], "weights": [[1.0] * 4], "least": [0.0]}))
+    walked = []
+    monkeypatch.setattr("tabforge.llm.search._ranges", lambda starts, sizes: walked.extend(sizes) or np.concatenate(
+        [np.arange(a, a + n) for a, n in zip(starts, sizes)]))
+    _, ids, scores = best([shard], queries, 3)
+    assert ids.tolist() == [7, 17, 27] and scores == pytest.approx([4, 3, 3])
+    assert walked == [1]  # the word of this text alone, not those of every tenth or of all texts
